@@ -311,3 +311,33 @@ def run_unmigrated_hosts(spark: SparkSession, root: str) -> DataFrame:
 def run_quarantine_unusable_rows(spark: SparkSession, root: str) -> DataFrame:
     s = Snapshot(spark, root)
     return quarantine_counts({t: s.table(t) for t in QUARANTINED_TABLES}, s.instances)
+
+
+def instance_asset_summary(snap: Snapshot) -> DataFrame:
+    """One overview row per usable instance: dataset, flow, card, user and policy counts."""
+    from fleetscope.functions.columns import visible
+    from fleetscope.operators.relational import count_per_instance
+    from fleetscope.reports.dataflows import stale_dataflows
+
+    usable = snap.usable_instances
+    datasets = snap.datasets
+    parts = [
+        count_per_instance(datasets, usable, "datasets"),
+        count_per_instance(datasets, usable, "empty_datasets", F.col("rowCount") == 0),
+        count_per_instance(external_datasets(datasets, usable), usable, "external_datasets"),
+        count_per_instance(snap.dataflows.select("instance_id", "databaseId").distinct(), usable,
+                           "dataflows"),
+        count_per_instance(stale_dataflows(snap.dataflows, snap.dataflow_details, usable), usable,
+                           "stale_dataflows"),
+        count_per_instance(snap.cards, usable, "cards"),
+        count_per_instance(snap.users, usable, "visible_users", visible()),
+        count_per_instance(snap.policies, usable, "policies"),
+    ]
+    summary = usable.select("instance_id", "client")
+    for part in parts:
+        summary = summary.join(part, "instance_id")
+    return summary
+
+
+def run_instance_asset_summary(spark: SparkSession, root: str) -> DataFrame:
+    return instance_asset_summary(Snapshot(spark, root))
