@@ -341,3 +341,167 @@ def instance_asset_summary(snap: Snapshot) -> DataFrame:
 
 def run_instance_asset_summary(spark: SparkSession, root: str) -> DataFrame:
     return instance_asset_summary(Snapshot(spark, root))
+
+
+# --- the same results in SQL, used to test the jobs above --------------------------------
+
+_USABLE = "JOIN instances i ON i.instance_id = d.instance_id AND i.fetch_ok"
+_OWNER = ("coalesce(d.owner.id, '') AS owner_id, coalesce(d.owner.name, '') AS owner_name, "
+          "coalesce(d.owner.type, '') AS owner_type")
+
+EMPTY_DATASETS_SQL = f"""
+SELECT d.id, d.name AS datasetName, {_OWNER}, d.rowCount, i.client, d.instance_id,
+       epoch_ms(d.lastUpdated) AS lastUpdated
+FROM datasets d {_USABLE}
+WHERE d.rowCount = 0
+"""
+
+EXTERNAL_DATASETS_SQL = f"""
+SELECT d.id, d.name AS datasetName, d.dataProviderType, d.transportType, {_OWNER}, d.rowCount,
+       i.client, d.instance_id, epoch_ms(d.lastUpdated) AS lastUpdated
+FROM datasets d {_USABLE}
+WHERE d.provider_name IS NULL OR d.provider_name NOT IN
+      ('API', 'DataFlow', 'UsageStats', 'Google BigQuery Service', 'MySQL', 'MySQL SSH')
+"""
+
+BUFFERED_DATASET_SIZES_SQL = f"""
+SELECT d.instance_id, d.name, d.rowCount, d.columnCount, d.id
+FROM datasets d {_USABLE}
+WHERE contains(lower(d.name), 'buffered') AND d.name <> ''
+"""
+
+WAREHOUSE_TOTALS_SQL = """
+SELECT i.instance_id, i.client, count(d.id) AS dataSetCount,
+       coalesce(sum(coalesce(d.rowCount, 0)), 0)::BIGINT AS dataSetRowCount
+FROM instances i LEFT JOIN datasets d ON d.instance_id = i.instance_id
+WHERE i.fetch_ok
+GROUP BY i.instance_id, i.client
+"""
+
+WAREHOUSE_TOTALS_HISTORY_SQL = f"""
+SELECT TIMESTAMP '2024-01-31 00:00:00' AS as_of, * FROM ({WAREHOUSE_TOTALS_SQL})
+"""
+
+SEARCH_DATASETS_BY_NAME_SQL = f"""
+SELECT d.instance_id, d.id, d.name, epoch_ms(d.lastUpdated) AS lastUpdated
+FROM datasets d {_USABLE}
+WHERE contains(lower(d.name), lower('Members [M][1]'))
+"""
+
+RECENTLY_UPDATED_DATASETS_SQL = f"""
+SELECT d.instance_id, d.id, d.name, epoch_ms(d.lastUpdated) AS lastUpdated
+FROM datasets d {_USABLE}
+WHERE d.lastUpdated BETWEEN 1706659200000 - 86400000 AND 1706659200000
+"""
+
+NEWEST_DATASETS_PER_INSTANCE_SQL = f"""
+SELECT * FROM (
+  SELECT d.instance_id,
+         CAST(row_number() OVER (PARTITION BY d.instance_id ORDER BY d.create_date DESC, d.id)
+              AS INTEGER) AS position,
+         d.id, d.name, epoch_ms(d.create_date) AS create_date
+  FROM datasets d {_USABLE})
+WHERE position <= 30
+"""
+
+DATASETS_BY_KEYWORDS_SQL = f"""
+SELECT d.instance_id, d.id, d.name
+FROM datasets d {_USABLE}
+WHERE contains(lower(d.name), 'members') AND contains(lower(d.name), '[m][1]')
+  AND NOT contains(lower(d.name), 'backup')
+"""
+
+UNOWNED_DATASETS_SQL = f"""
+SELECT d.instance_id, d.id, d.name, d.owner.id AS owner_id,
+       CASE WHEN d.owner IS NULL OR d.owner.id IS NULL OR d.owner.id = '' THEN 'no_owner'
+            ELSE 'unknown_user' END AS reason
+FROM datasets d {_USABLE}
+WHERE d.owner IS NULL OR d.owner.id IS NULL OR d.owner.id = ''
+   OR (d.owner.type = 'USER' AND NOT EXISTS (
+        SELECT 1 FROM users u WHERE u.instance_id = d.instance_id
+          AND CAST(u.id AS VARCHAR) = d.owner.id))
+"""
+
+DATASET_CARD_COUNTS_SQL = """
+WITH srcs AS (
+  SELECT DISTINCT c.instance_id, c.id AS card_id, s.dataSourceId AS dataset_id
+  FROM cards c, unnest(c.datasources) AS t(s)
+  WHERE s.dataSourceId IS NOT NULL),
+used AS (SELECT instance_id, dataset_id, count(*) AS n FROM srcs GROUP BY ALL)
+SELECT d.instance_id, d.id, d.card_count, coalesce(u.n, 0) AS cards_using,
+       d.card_count = coalesce(u.n, 0) AS matches
+FROM datasets d LEFT JOIN used u ON u.instance_id = d.instance_id AND u.dataset_id = d.id
+"""
+
+CARD_USAGE_SQL = """
+WITH pairs AS (
+  SELECT DISTINCT c.instance_id, c.id AS card_id, s.dataSourceId AS pair_dataset_id
+  FROM cards c, unnest(c.datasources) AS t(s)
+  JOIN datasets d ON d.instance_id = c.instance_id AND d.id = s.dataSourceId
+  JOIN instances i ON i.instance_id = c.instance_id AND i.fetch_ok),
+user_counts AS (SELECT instance_id, count(*) AS n FROM users GROUP BY instance_id)
+SELECT coalesce(to_json(c.resourceAccess.userIds)::VARCHAR, '[]') AS access,
+       c.id AS card_id, c.title AS card_title, make_timestamp(c.created * 1000000) AS created_at,
+       u.displayName AS creator,
+       CASE WHEN c.subscriptions IS NOT NULL THEN nullif(c.adminAllPages[1].parentPageId, 0) END
+         AS dashboard_id,
+       CASE WHEN c.subscriptions IS NULL THEN '' ELSE c.adminAllPages[1].parentPageTitle END
+         AS dashboard_name,
+       CASE WHEN c.subscriptions IS NULL THEN '' ELSE c.datasources[1].dataSourceId END AS dataset_id,
+       CASE WHEN c.subscriptions IS NULL THEN '' ELSE fd.name END AS dataset_name,
+       c.instance_id, c.owners,
+       CASE WHEN c.subscriptions IS NOT NULL THEN nullif(c.adminAllPages[1].pageId, 0) END AS page_id,
+       CASE WHEN c.subscriptions IS NULL THEN '' ELSE c.adminAllPages[1].title END AS page_name,
+       coalesce(uc.n, 0) AS user_count, c.viewInfo.totalViewCount AS viewCount, p.pair_dataset_id
+FROM pairs p
+JOIN cards c ON c.instance_id = p.instance_id AND c.id = p.card_id
+LEFT JOIN users u ON u.instance_id = c.instance_id AND u.id = c.creatorId
+LEFT JOIN datasets fd ON fd.instance_id = c.instance_id AND fd.id = c.datasources[1].dataSourceId
+LEFT JOIN user_counts uc ON uc.instance_id = c.instance_id
+"""
+
+CARDS_NEVER_VIEWED_SQL = """
+SELECT c.instance_id, c.id AS card_id, c.title, make_timestamp(c.created * 1000000) AS created_at,
+       u.displayName AS creator, CAST(coalesce(len(c.datasources), 0) AS INTEGER) AS sources
+FROM cards c
+JOIN instances i ON i.instance_id = c.instance_id AND i.fetch_ok
+LEFT JOIN users u ON u.instance_id = c.instance_id AND u.id = c.creatorId
+WHERE c.viewInfo.totalViewCount = 0
+"""
+
+UNMIGRATED_HOSTS_SQL = """
+SELECT DISTINCT host_name, host_region AS region FROM instances WHERE NOT migrated
+"""
+
+QUARANTINE_UNUSABLE_ROWS_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, x.instance_id,
+       CASE WHEN bool_or(i.instance_id IS NOT NULL) THEN 'fetch_failed' ELSE 'unknown_instance' END
+         AS reason, count(*) AS rows
+FROM {t} x LEFT JOIN instances i ON i.instance_id = x.instance_id
+WHERE i.fetch_ok IS NOT TRUE GROUP BY x.instance_id
+""" for t in QUARANTINED_TABLES)
+
+INSTANCE_ASSET_SUMMARY_SQL = f"""
+WITH usable AS (SELECT instance_id, client FROM instances WHERE fetch_ok),
+ds AS (SELECT instance_id, count(*) AS n, count(*) FILTER (WHERE rowCount = 0) AS e
+       FROM datasets GROUP BY ALL),
+ext AS (SELECT instance_id, count(*) AS n FROM ({EXTERNAL_DATASETS_SQL}) GROUP BY ALL),
+df AS (SELECT instance_id, count(DISTINCT databaseId) AS n FROM dataflows GROUP BY ALL),
+latest AS (SELECT * FROM dataflows QUALIFY row_number() OVER (
+             PARTITION BY instance_id, databaseId ORDER BY fetched_at DESC) = 1),
+stale AS (SELECT instance_id, count(*) AS n FROM latest
+          WHERE coalesce(dataFlowType NOT IN ('REDSHIFT', 'ADR'), true)
+            AND last_run_date < 1706659200000 - 3 * 86400000 GROUP BY ALL),
+cd AS (SELECT instance_id, count(*) AS n FROM cards GROUP BY ALL),
+vu AS (SELECT instance_id, count(*) AS n FROM users
+       WHERE deleted IS NOT TRUE AND support IS NOT TRUE GROUP BY ALL),
+po AS (SELECT instance_id, count(*) AS n FROM policies GROUP BY ALL)
+SELECT u.instance_id, u.client, coalesce(ds.n, 0) AS datasets, coalesce(ds.e, 0) AS empty_datasets,
+       coalesce(ext.n, 0) AS external_datasets, coalesce(df.n, 0) AS dataflows,
+       coalesce(stale.n, 0) AS stale_dataflows, coalesce(cd.n, 0) AS cards,
+       coalesce(vu.n, 0) AS visible_users, coalesce(po.n, 0) AS policies
+FROM usable u
+LEFT JOIN ds USING (instance_id) LEFT JOIN ext USING (instance_id) LEFT JOIN df USING (instance_id)
+LEFT JOIN stale USING (instance_id) LEFT JOIN cd USING (instance_id)
+LEFT JOIN vu USING (instance_id) LEFT JOIN po USING (instance_id)
+"""

@@ -151,3 +151,79 @@ def run_dataflow_run_details(spark: SparkSession, root: str) -> DataFrame:
 def run_dataset_producers(spark: SparkSession, root: str) -> DataFrame:
     s = Snapshot(spark, root)
     return dataset_producers(s.dataflow_details, s.datasets)
+
+
+# --- the same results in SQL, used to test the jobs above --------------------------------
+
+LATEST_DATAFLOWS_SQL = """
+SELECT * FROM dataflows
+QUALIFY row_number() OVER (PARTITION BY instance_id, databaseId ORDER BY fetched_at DESC) = 1
+"""
+
+DATAFLOW_LATEST_STATE_SQL = LATEST_DATAFLOWS_SQL
+
+_MANUAL = ("(NOT coalesce(list_bool_or([coalesce(x.executeFlowWhenUpdated, false) "
+           "FOR x IN {d}.inputs]), false) AND {d}.scheduleInfo IS NULL)")
+
+STALE_DATAFLOWS_SQL = f"""
+WITH latest AS ({LATEST_DATAFLOWS_SQL})
+SELECT f.instance_id, dd.name, epoch_ms(dd.lastExecution.lastUpdated) AS lastUpdated,
+       dd.lastExecution.state AS state, coalesce(dd.lastExecution.failed, false) AS failed,
+       coalesce(dd.id IS NOT NULL AND {_MANUAL.format(d='dd')}, false) AS isManual,
+       f.ownedById AS owner_id, f.ownedByName AS owner_name, dd.id, f.databaseId
+FROM latest f
+JOIN instances i ON i.instance_id = f.instance_id AND i.fetch_ok
+LEFT JOIN dataflow_details dd ON dd.instance_id = f.instance_id AND dd.id = f.databaseId
+WHERE coalesce(f.dataFlowType NOT IN ('REDSHIFT', 'ADR'), true)
+  AND f.last_run_date < 1706659200000 - 3 * 86400000
+"""
+
+MANUAL_DATAFLOWS_SQL = f"""
+SELECT instance_id, id, {_MANUAL.format(d='dataflow_details')} AS isManual FROM dataflow_details
+"""
+
+CUSTOM_DATAFLOWS_SQL = f"""
+WITH latest AS ({LATEST_DATAFLOWS_SQL}),
+named AS (
+  SELECT f.*, i.client, regexp_replace(f.name, '^[0-9]*_*(Glue_)?(Glue)? *', '') AS filter_text
+  FROM latest f JOIN instances i ON i.instance_id = f.instance_id AND i.fetch_ok
+  WHERE f.dataFlowType IS NULL OR f.dataFlowType <> 'REDSHIFT')
+SELECT abandoned, customer, dataFlowType, databaseId, inputCount, name, outputCount, ownedById,
+       ownedByName, ownedByType, paused, runCount, status, winnerText,
+       epoch_ms(lastModified) AS lastModified, client, instance_id, filter_text
+FROM named
+WHERE filter_text IS NULL OR filter_text NOT IN
+      ('Load Orders', 'Load Finance', 'Load Members', 'Member Sync', 'Daily Rollup', 'Load Tickets')
+"""
+
+_OUTPUTS = """
+SELECT d.instance_id, d.id, CAST(o.pos - 1 AS INTEGER) AS position,
+       o.item.dataSourceId AS dataSourceId, o.item.dataSourceName AS dataSourceName
+FROM dataflow_details d,
+     unnest(list_transform(d.outputs, lambda x, i: {'item': x, 'pos': i})) AS t(o)
+"""
+
+DATAFLOW_OUTPUT_DATASETS_SQL = f"""
+SELECT * FROM ({_OUTPUTS})
+WHERE contains(lower(dataSourceName), 'members') AND contains(lower(dataSourceName), '[m][1]')
+"""
+
+DATAFLOW_RUN_DETAILS_SQL = f"""
+WITH latest AS ({LATEST_DATAFLOWS_SQL})
+SELECT f.instance_id, f.databaseId, f.name, f.ownedById AS owner_id, f.ownedByName AS owner_name,
+       dd.id IS NOT NULL AS has_detail, epoch_ms(dd.lastExecution.lastUpdated) AS last_execution,
+       dd.lastExecution.state AS state, dd.lastExecution.failed AS failed,
+       dd.id IS NOT NULL AND dd.scheduleInfo IS NOT NULL AS scheduled,
+       CAST(CASE WHEN dd.id IS NULL THEN 0 ELSE len(dd.outputs) END AS INTEGER) AS outputs
+FROM latest f
+LEFT JOIN dataflow_details dd ON dd.instance_id = f.instance_id AND dd.id = f.databaseId
+"""
+
+DATASET_PRODUCERS_SQL = f"""
+WITH edges AS (
+  SELECT DISTINCT instance_id, dataSourceId AS dataset_id, id AS dataflow_id
+  FROM ({_OUTPUTS}) WHERE dataSourceId IS NOT NULL)
+SELECT e.instance_id, e.dataset_id, e.dataflow_id, d.id IS NOT NULL AS listed,
+       d.name AS dataset_name
+FROM edges e LEFT JOIN datasets d ON d.instance_id = e.instance_id AND d.id = e.dataset_id
+"""

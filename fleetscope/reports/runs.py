@@ -111,3 +111,58 @@ def run_dataflow_last_runs(spark: SparkSession, root: str) -> DataFrame:
 def run_failure_alerts(spark: SparkSession, root: str) -> DataFrame:
     s = Snapshot(spark, root)
     return failure_alerts(s.executions, subscriptions_of(s))
+
+
+# --- the same results in SQL, used to test the jobs above --------------------------------
+
+DEDUPLICATED_EXECUTIONS_SQL = """
+SELECT * FROM executions
+QUALIFY row_number() OVER (PARTITION BY instance_id, execution_id ORDER BY received_at) = 1
+"""
+
+_LATEST_FLOWS = """
+SELECT * FROM dataflows
+QUALIFY row_number() OVER (PARTITION BY instance_id, databaseId ORDER BY fetched_at DESC) = 1
+"""
+
+DATAFLOW_FAILURE_RATES_SQL = f"""
+WITH runs AS ({DEDUPLICATED_EXECUTIONS_SQL}),
+stats AS (
+  SELECT instance_id, dataflow_id, count(*) AS runs,
+         count(*) FILTER (WHERE failed) AS failed_runs,
+         count(*) FILTER (WHERE failed IS NULL) AS unknown_runs, max(lastUpdated) AS last
+  FROM runs GROUP BY ALL)
+SELECT s.instance_id, s.dataflow_id, f.name, f.dataFlowType, s.runs, s.failed_runs, s.unknown_runs,
+       s.failed_runs / s.runs AS failure_share, epoch_ms(s.last) AS last_run
+FROM stats s LEFT JOIN ({_LATEST_FLOWS}) f
+  ON f.instance_id = s.instance_id AND f.databaseId = s.dataflow_id
+"""
+
+DATAFLOW_LAST_RUNS_SQL = f"""
+WITH runs AS ({DEDUPLICATED_EXECUTIONS_SQL}),
+last AS (SELECT * FROM runs QUALIFY row_number() OVER (
+           PARTITION BY instance_id, dataflow_id ORDER BY lastUpdated DESC, execution_id DESC) = 1)
+SELECT l.instance_id, l.dataflow_id, l.execution_id, l.state, l.failed,
+       epoch_ms(l.lastUpdated) AS last_run, epoch_ms(f.last_run_date) AS listed_last_run
+FROM last l LEFT JOIN ({_LATEST_FLOWS}) f
+  ON f.instance_id = l.instance_id AND f.databaseId = l.dataflow_id
+"""
+
+SUBSCRIBED_FLOWS_SQL = f"""
+SELECT f.instance_id, f.databaseId, f.name FROM ({_LATEST_FLOWS}) f
+JOIN instances i ON i.instance_id = f.instance_id AND i.fetch_ok
+WHERE f.dataFlowType IS NULL OR f.dataFlowType NOT IN ('REDSHIFT', 'ADR')
+"""
+
+FAILURE_ALERTS_SQL = f"""
+SELECT DISTINCT e.instance_id, e.dataflow_id, e.execution_id, s.name, e.state,
+       epoch_ms(e.lastUpdated) AS lastUpdated
+FROM executions e
+JOIN ({SUBSCRIBED_FLOWS_SQL}) s ON s.instance_id = e.instance_id AND s.databaseId = e.dataflow_id
+WHERE e.failed
+"""
+
+FAILURE_COUNTS_SQL = f"""
+SELECT instance_id, dataflow_id, count(*) AS failures, max(lastUpdated) AS last_failure
+FROM ({FAILURE_ALERTS_SQL}) GROUP BY instance_id, dataflow_id
+"""
