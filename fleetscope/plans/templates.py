@@ -85,3 +85,49 @@ def run_plan_card_publication(spark: SparkSession, root: str) -> DataFrame:
 def run_plan_dataflow_copies(spark: SparkSession, root: str) -> DataFrame:
     s = Snapshot(spark, root)
     return plan_dataflow_copies(s.templates, s.instances, s.usable_instances)
+
+
+# --- the same results in SQL, used to test the plans above -------------------------------
+
+_FIRST_SOURCE = r"""NULLIF(regexp_extract(document, '"dataSourceId"\s*:\s*"((?:[^"\\]|\\.)*)"', 1), '')"""
+
+TEMPLATE_BINDINGS_SQL = f"""
+WITH t AS (SELECT *, {_FIRST_SOURCE} AS src FROM templates)
+SELECT json_name, kind, TRY_CAST(json_extract(document, '$.cardId') AS BIGINT) AS card_id,
+       json_extract_string(document, '$.urn') AS urn, src AS data_source_id,
+       CAST(CASE WHEN src IS NULL OR src = '' THEN 0
+                 ELSE (length(document) - length(replace(document, src, ''))) // length(src)
+            END AS INTEGER) AS occurrences
+FROM t
+"""
+
+PLAN_CARD_PUBLICATION_SQL = f"""
+WITH outs AS (
+  SELECT d.instance_id, d.id, o.pos, o.item.dataSourceId AS ds
+  FROM dataflow_details d,
+       unnest(list_transform(d.outputs, lambda x, i: {{'item': x, 'pos': i}})) AS t(o)
+  WHERE contains(lower(o.item.dataSourceName), 'members')
+    AND contains(lower(o.item.dataSourceName), '[m][1]') AND o.item.dataSourceId IS NOT NULL),
+target AS (SELECT instance_id, arg_min(ds, (id, pos)) AS ds FROM outs GROUP BY instance_id),
+cards AS (SELECT *, {_FIRST_SOURCE} AS src FROM templates WHERE kind = 'card')
+SELECT i.instance_id, c.json_name, 'publish_card' AS action,
+       CAST(i.publish_page_id AS VARCHAR) AS target_id,
+       CASE WHEN c.src IS NOT NULL AND t.ds IS NULL THEN NULL
+            ELSE replace(CAST(json_merge_patch(c.document,
+                   json_object('cardId', coalesce(i.publish_card_id, 0),
+                               'urn', CAST(coalesce(i.publish_card_id, 0) AS VARCHAR)))
+                   AS VARCHAR), coalesce(c.src, chr(0)), coalesce(t.ds, chr(0))) END AS payload,
+       CASE WHEN c.src IS NOT NULL AND t.ds IS NULL THEN 'not_found' ELSE 'planned' END AS status
+FROM instances i CROSS JOIN cards c
+LEFT JOIN target t ON t.instance_id = i.instance_id
+WHERE i.fetch_ok AND i.publish_page_id IS NOT NULL
+"""
+
+PLAN_DATAFLOW_COPIES_SQL = """
+SELECT t.instance_id, f.json_name, 'copy_dataflow' AS action, f.json_name AS target_id,
+       replace(f.document, s.org_prefix, t.org_prefix) AS payload, 'planned' AS status
+FROM templates f
+LEFT JOIN instances s ON s.instance_id = f.source_instance_id
+JOIN instances t ON t.fetch_ok AND t.instance_id <> f.source_instance_id
+WHERE f.kind = 'dataflow'
+"""
