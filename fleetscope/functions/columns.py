@@ -124,8 +124,9 @@ def json_array_text(c: ColumnOrName) -> Column:
 
 
 def json_object(**fields: ColumnOrName) -> Column:
-    """A flat JSON object text; NULL fields are left out."""
-    return F.to_json(F.struct(*[col(v).alias(k) for k, v in fields.items()]))
+    """A flat JSON object text with every listed key (a NULL value is written as null)."""
+    return F.to_json(F.struct(*[col(v).alias(k) for k, v in fields.items()]),
+                     {"ignoreNullFields": "false"})
 
 
 def manual_flow(inputs: ColumnOrName = "inputs", schedule: ColumnOrName = "scheduleInfo") -> Column:

@@ -32,9 +32,8 @@ def merge_run_history(history: DataFrame | None, executions: DataFrame) -> DataF
 
 
 def _distinct_runs(executions: DataFrame, *columns: str) -> DataFrame:
-    # Copies of one run agree in every column but received_at, so a distinct on the run
-    # columns is a de-duplication that Spark can pre-aggregate in every task.
-    return executions.select(*RUN_KEY, *columns).distinct()
+    """One record per run (its first arrival), keeping only the columns a report needs."""
+    return deduplicated_executions(executions.select(*RUN_KEY, *columns, "received_at"))
 
 
 def dataflow_failure_rates(executions: DataFrame, dataflows: DataFrame) -> DataFrame:
@@ -79,8 +78,10 @@ def subscribed_failures(executions: DataFrame, subscriptions: DataFrame) -> Data
 
 
 def failure_alerts(executions: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """One alert per failed run of a subscribed flow; a run delivered twice alerts once."""
-    return subscribed_failures(executions, subscriptions).select(*ALERT_COLUMNS).distinct()
+    """One alert per failed run of a subscribed flow; a run delivered twice alerts once
+    (the first arriving failed copy)."""
+    failures = subscribed_failures(executions, subscriptions)
+    return earliest_per_key(failures, RUN_KEY, ["received_at"]).select(*ALERT_COLUMNS)
 
 
 def failure_counts(alerts: DataFrame) -> DataFrame:
@@ -155,11 +156,13 @@ WHERE f.dataFlowType IS NULL OR f.dataFlowType NOT IN ('REDSHIFT', 'ADR')
 """
 
 FAILURE_ALERTS_SQL = f"""
-SELECT DISTINCT e.instance_id, e.dataflow_id, e.execution_id, s.name, e.state,
+SELECT e.instance_id, e.dataflow_id, e.execution_id, s.name, e.state,
        epoch_ms(e.lastUpdated) AS lastUpdated
 FROM executions e
 JOIN ({SUBSCRIBED_FLOWS_SQL}) s ON s.instance_id = e.instance_id AND s.databaseId = e.dataflow_id
 WHERE e.failed
+QUALIFY row_number() OVER (PARTITION BY e.instance_id, e.execution_id
+                           ORDER BY e.received_at, e.state, e.lastUpdated) = 1
 """
 
 FAILURE_COUNTS_SQL = f"""
