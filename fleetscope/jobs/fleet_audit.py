@@ -19,7 +19,7 @@ from fleetscope.functions.timefmt import as_datetime
 from fleetscope.plans.subscriptions import plan_failure_subscriptions
 from fleetscope.reports import access, assets, dataflows, domains
 from fleetscope.session import scratch_folder
-from fleetscope.sources.files import write_report, write_split, write_table
+from fleetscope.sources.files import CSV_READ_OPTIONS, write_report, write_split, write_table
 from fleetscope.sources.snapshot import Snapshot
 from fleetscope.sources.tables import replace_run
 
@@ -69,7 +69,7 @@ def run_audit(spark: SparkSession, snapshot: str, output: str,
         write_table(assets.unusable_rows(snap.table(table), snap.instances).drop("_fetch_ok"),
                     f"{output}/quarantine/{table}")
     stamp = as_datetime(as_of)
-    counts = [spark.read.option("header", True).csv(f"{output}/{name}")
+    counts = [spark.read.options(**CSV_READ_OPTIONS).csv(f"{output}/{name}")
               .agg(F.count(F.lit(1)).alias("rows"))
               .select(F.lit(name).alias("report"), "rows") for name in written]
     summary = counts[0]
