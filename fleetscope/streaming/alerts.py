@@ -22,7 +22,7 @@ from fleetscope import schemas
 from fleetscope.reports.runs import ALERT_COLUMNS, subscribed_failures, subscriptions_of
 from fleetscope.session import scratch_folder
 from fleetscope.sources.snapshot import Snapshot
-from fleetscope.sources.tables import read_existing
+from fleetscope.sources.tables import materialize, read_existing
 
 COUNT_COLUMNS = ["instance_id", "dataflow_id", "failures", "last_failure"]
 ALERT_SCHEMA = ("instance_id string, dataflow_id bigint, execution_id bigint, name string, "
@@ -100,8 +100,7 @@ def _upsert_counts(spark: SparkSession, table_path: str):
         merged = changed if existing is None else existing.join(
             changed.select("instance_id", "dataflow_id"), ["instance_id", "dataflow_id"],
             "left_anti").unionByName(changed)
-        merged = merged.checkpoint(eager=True)
-        merged.write.mode("overwrite").parquet(table_path)
+        materialize(merged, f"counts-batch-{batch_id}").write.mode("overwrite").parquet(table_path)
     return apply
 
 
