@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fleetscope.reports import assets, domains, runs
 from fleetscope.reports.dataflows import latest_dataflows
 from fleetscope.schemas import DATAFLOWS, EXECUTIONS
-from fleetscope.sources.files import CSV_READ_OPTIONS, combine_csv_reports, write_documents, write_report, write_split
+from fleetscope.sources.files import CSV_READ_OPTIONS, combine_csv_reports, scan_templates, write_documents, write_report, write_split
 from fleetscope.sources.snapshot import Snapshot
 from fleetscope.sources.tables import merge_into, replace_run
 from fleetscope.plans.templates import run_plan_dataflow_copies
@@ -100,3 +100,14 @@ def test_documents_one_folder_per_instance(spark, medium):
     folders = [f for f in os.listdir(out) if f.startswith("instance_id=")]
     assert len(folders) == plan.select("instance_id").distinct().count()
     assert spark.read.json(out).count() == plan.count()
+
+
+def test_template_files_read_whole(spark, medium):
+    # Each definition is written to its own file, then read back whole by file name.
+    templates = spark.read.parquet(f"{medium}/templates.parquet")
+    root = _folder()
+    for row in templates.select("json_name", "document").collect():
+        with open(f"{root}/{row.json_name}", "w", encoding="utf-8") as handle:
+            handle.write(row.document)
+    back = scan_templates(spark, root)
+    assert rows_of_spark(back) == rows_of_spark(templates.select("json_name", "document"))
