@@ -159,3 +159,34 @@ def test_card_publication_blank_card_id(spark, medium):
         "payload IS NOT NULL").first()
     doc = json.loads(row["payload"])
     assert doc["cardId"] == 0 and doc["urn"] == "0"
+
+
+def test_text_search_equals_brute_force(spark):
+    # Names and addresses below are made up for the test; texts of 0-5 characters,
+    # repeated letters, unicode and NULL fields.
+    users = spark.createDataFrame(
+        [(1, "i", "Anna Lee", "anna@x.example", False), (2, "i", "Annabel", None, None),
+         (3, "i", "Bo", "bo@annex.example", False), (4, "i", "Zoë Ång", "zoe@x.example", False),
+         (5, "i", None, "aaaa@x.example", False), (6, "j", "Anna", "anna@y.example", False),
+         (7, "i", "Anna Old", "old@x.example", True)],
+        "id long, instance_id string, displayName string, emailAddress string, deleted boolean")
+    texts = ["anna", " ANN ", "an", "a", "", "aaa", "zoë", "ång", "x.example", "nobody", "nn"]
+    requests = spark.createDataFrame(
+        [(n, "keep", None if n % 2 else "i", t, None, None, None) for n, t in enumerate(texts)],
+        "request_id long, action string, instance_id string, displayName string, email string, "
+        "group_id long, role_id long")
+    usable = spark.createDataFrame([("i",), ("j",)], "instance_id string")
+    got = {(r.request_id, r.instance_id): (r.hits, r.user_id, r.status)
+           for r in U.resolve_users_by_text(requests, users, usable).collect()}
+    people = [r for r in users.collect() if not r.deleted]
+    want = {}
+    for n, t in enumerate(texts):
+        for inst in (["i", "j"] if n % 2 else ["i"]):
+            q = t.strip().lower()
+            hits = [p for p in people if p.instance_id == inst and q and (
+                q in (p.displayName or "").lower() or q in (p.emailAddress or "").lower())]
+            best = min(hits, key=lambda p: (p.displayName is not None, p.displayName or "", p.id),
+                       default=None)
+            status = "planned" if len(hits) == 1 else "ambiguous" if hits else "not_found"
+            want[(n, inst)] = (len(hits), best.id if best else None, status)
+    assert got == want
