@@ -19,9 +19,8 @@ from fleetscope.functions.timefmt import as_datetime
 from fleetscope.plans.subscriptions import plan_failure_subscriptions
 from fleetscope.reports import access, assets, dataflows, domains
 from fleetscope.session import scratch_folder
-from fleetscope.sources.files import CSV_READ_OPTIONS, write_report, write_split, write_table
+from fleetscope.sources.files import CSV_READ_OPTIONS, write_report, write_split
 from fleetscope.sources.snapshot import Snapshot
-from fleetscope.sources.tables import replace_run
 
 
 def audit_reports(snap: Snapshot, as_of: datetime | str | None = None) -> dict[str, DataFrame]:
@@ -63,11 +62,10 @@ def run_audit(spark: SparkSession, snapshot: str, output: str,
         else:
             write_report(report, f"{output}/{name}")
         written.append(name)
-    totals = assets.stamped_totals(snap.datasets, snap.usable_instances, as_of)
-    replace_run(f"{output}/warehouse_totals_history", totals)
-    for table in assets.QUARANTINED_TABLES:
-        write_table(assets.unusable_rows(snap.table(table), snap.instances).drop("_fetch_ok"),
-                    f"{output}/quarantine/{table}")
+    assets.update_totals_history(f"{output}/warehouse_totals_history", snap.datasets,
+                                 snap.usable_instances, as_of)
+    assets.write_quarantine({t: snap.table(t) for t in assets.QUARANTINED_TABLES}, snap.instances,
+                            f"{output}/quarantine")
     stamp = as_datetime(as_of)
     counts = [spark.read.options(**CSV_READ_OPTIONS).csv(f"{output}/{name}")
               .agg(F.count(F.lit(1)).alias("rows"))

@@ -84,6 +84,14 @@ def merge_totals_history(history: DataFrame | None, run: DataFrame) -> DataFrame
     return history.join(stamps, "as_of", "left_anti").unionByName(run)
 
 
+def update_totals_history(path: str, datasets: DataFrame, usable: DataFrame,
+                          as_of: datetime | str | None = None) -> None:
+    """Write this run's totals into the history, replacing only rows of the same as-of."""
+    from fleetscope.sources.tables import replace_run
+
+    replace_run(path, stamped_totals(datasets, usable, as_of))
+
+
 def search_datasets_by_name(datasets: DataFrame, usable: DataFrame,
                             query: str = "Members [M][1]") -> DataFrame:
     return with_instance(datasets.where(wildcard_match("name", query)), usable).select(
@@ -220,6 +228,13 @@ def unusable_rows(table: DataFrame, instances: DataFrame) -> DataFrame:
             .where(~F.coalesce("_fetch_ok", F.lit(False))))
 
 
+def write_quarantine(tables: dict[str, DataFrame], instances: DataFrame, path: str) -> None:
+    """Copy the excluded rows of each table to ``<path>/<table>``."""
+    for name, table in tables.items():
+        (unusable_rows(table, instances).drop("_fetch_ok")
+         .write.mode("overwrite").parquet(f"{path}/{name}"))
+
+
 def quarantine_counts(tables: dict[str, DataFrame], instances: DataFrame) -> DataFrame:
     """Per table and instance, how many rows are excluded and why."""
     parts = []

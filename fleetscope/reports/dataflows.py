@@ -227,3 +227,10 @@ SELECT e.instance_id, e.dataset_id, e.dataflow_id, d.id IS NOT NULL AS listed,
        d.name AS dataset_name
 FROM edges e LEFT JOIN datasets d ON d.instance_id = e.instance_id AND d.id = e.dataset_id
 """
+
+
+def update_dataflow_state(spark: SparkSession, path: str, listing: DataFrame) -> DataFrame:
+    """Merge a listing into the current-state table at ``path`` (later fetch wins)."""
+    from fleetscope.sources.tables import merge_into
+
+    return merge_into(spark, path, listing, ["instance_id", "databaseId"], ["fetched_at"])

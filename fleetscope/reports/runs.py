@@ -169,3 +169,10 @@ FAILURE_COUNTS_SQL = f"""
 SELECT instance_id, dataflow_id, count(*) AS failures, max(lastUpdated) AS last_failure
 FROM ({FAILURE_ALERTS_SQL}) GROUP BY instance_id, dataflow_id
 """
+
+
+def update_run_history(spark: SparkSession, path: str, executions: DataFrame) -> DataFrame:
+    """Merge feed rows into the run history at ``path``; a rerun adds nothing."""
+    from fleetscope.sources.tables import merge_into
+
+    return merge_into(spark, path, executions, RUN_KEY, ["received_at"], keep="earliest")

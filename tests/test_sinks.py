@@ -111,3 +111,22 @@ def test_template_files_read_whole(spark, medium):
             handle.write(row.document)
     back = scan_templates(spark, root)
     assert rows_of_spark(back) == rows_of_spark(templates.select("json_name", "document"))
+
+
+def test_named_table_updates(spark, medium):
+    from fleetscope.reports.dataflows import update_dataflow_state
+    from fleetscope.reports.runs import update_run_history
+
+    snap = Snapshot(spark, medium)
+    state = f"{_folder()}/state"
+    update_dataflow_state(spark, state, snap.dataflows)
+    assert spark.read.parquet(state).count() == latest_dataflows(snap.dataflows).count()
+    history = f"{_folder()}/runs"
+    update_run_history(spark, history, snap.executions)
+    update_run_history(spark, history, snap.executions)
+    assert spark.read.parquet(history).count() == runs.deduplicated_executions(snap.executions).count()
+    quarantine = f"{_folder()}/quarantine"
+    assets.write_quarantine({"users": snap.users}, snap.instances, quarantine)
+    expected = assets.quarantine_counts({"users": snap.users}, snap.instances).agg(
+        F.sum("rows")).first()[0]
+    assert spark.read.parquet(f"{quarantine}/users").count() == expected
