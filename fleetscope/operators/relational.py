@@ -44,6 +44,13 @@ def top_k_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return numbered if k is None else numbered.where(F.col(position) <= k)
 
 
+def slice_rows(df: DataFrame, order: Sequence[Column], offset: int = 0,
+               limit: int | None = None) -> DataFrame:
+    """Rows ``offset`` .. ``offset + limit`` in a total order (a preview or one page)."""
+    ordered = df.orderBy(*order).offset(offset)
+    return ordered if limit is None else ordered.limit(limit)
+
+
 def with_instance(df: DataFrame, usable: DataFrame, *columns: str) -> DataFrame:
     """Keep rows of usable instances and add the requested instance columns.
 

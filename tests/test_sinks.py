@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fleetscope.reports import assets, domains, runs
 from fleetscope.reports.dataflows import latest_dataflows
 from fleetscope.schemas import DATAFLOWS, EXECUTIONS
-from fleetscope.sources.files import CSV_READ_OPTIONS, combine_csv_reports, scan_templates, write_documents, write_report, write_split
+from fleetscope.sources.files import CSV_READ_OPTIONS, combine_csv_reports, scan_csv, scan_templates, write_documents, write_report, write_split
 from fleetscope.sources.snapshot import Snapshot
 from fleetscope.sources.tables import merge_into, replace_run
 from fleetscope.plans.templates import run_plan_dataflow_copies
@@ -130,3 +130,20 @@ def test_named_table_updates(spark, medium):
     expected = assets.quarantine_counts({"users": snap.users}, snap.instances).agg(
         F.sum("rows")).first()[0]
     assert spark.read.parquet(f"{quarantine}/users").count() == expected
+
+
+def test_control_csv_read_by_header_name(spark):
+    # A made-up control table whose file lists its columns in another order.
+    root = _folder()
+    with open(f"{root}/targets.csv", "w", encoding="utf-8") as handle:
+        handle.write("page_id,datasource_id\n7,ds-1\n8,\n")
+    got = scan_csv(spark, f"{root}/targets.csv", "datasource_id string, page_id long")
+    assert [tuple(r) for r in got.orderBy("page_id").collect()] == [("ds-1", 7), (None, 8)]
+
+
+def test_slice_rows_pages_in_order(spark):
+    from fleetscope.operators.relational import slice_rows
+
+    df = spark.createDataFrame([(i, f"n{i % 3}") for i in range(10)], "id long, name string")
+    page = slice_rows(df, [F.col("name"), F.col("id")], offset=2, limit=3)
+    assert [r.id for r in page.collect()] == [6, 9, 1]
