@@ -33,14 +33,24 @@ def occurrences(doc: ColumnOrName, text: ColumnOrName) -> Column:
 
 
 def set_top_level(doc: ColumnOrName, **values: Column) -> Column:
-    """The document with top-level fields set to the given values (others unchanged)."""
+    """The document with top-level fields set to the given values.
+
+    Existing fields keep their place in the document; missing ones are appended.
+    """
     parsed = F.from_json(col(doc), "map<string,variant>")
-    names = list(values)
-    kept = F.map_filter(parsed, lambda k, v: ~k.isin(names))
-    pairs = []
-    for name, value in values.items():
-        pairs += [F.lit(name), value.cast("variant")]
-    return F.to_json(F.map_concat(kept, F.create_map(*pairs)))
+    new = {name: value.cast("variant") for name, value in values.items()}
+
+    def replaced(k, v):
+        expr = None
+        for name, value in new.items():
+            expr = F.when(k == name, value) if expr is None else expr.when(k == name, value)
+        return expr.otherwise(v)
+
+    updated = F.transform_values(parsed, replaced)
+    for name, value in new.items():
+        updated = F.when(F.map_contains_key(updated, F.lit(name)), updated).otherwise(
+            F.map_concat(updated, F.create_map(F.lit(name), value)))
+    return F.to_json(updated)
 
 
 def replace_text(doc: ColumnOrName, old: ColumnOrName, new: ColumnOrName) -> Column:
