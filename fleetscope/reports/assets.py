@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.functions.columns import (
-    blank_if_null, from_epoch_millis, from_epoch_seconds, json_array_text, keyword_match,
+    blank_if_null, from_epoch_millis, from_epoch_seconds, is_true, json_array_text, keyword_match,
     wildcard_match)
 from fleetscope.functions.timefmt import DAY_MS, as_datetime, as_millis
 from fleetscope.operators.relational import top_k_per_group, with_instance
@@ -252,6 +252,60 @@ def quarantine_counts(tables: dict[str, DataFrame], instances: DataFrame) -> Dat
     return out
 
 
+def dataset_freshness_by_instance(datasets: DataFrame, usable: DataFrame,
+                                  as_of: datetime | str | None = None) -> DataFrame:
+    """Per usable instance, how many datasets were updated within 1, 7 and 30 days before
+    as_of, how many not for more than 90 days, and the latest update."""
+    end = as_millis(as_of)
+    age = F.lit(end) - F.col("lastUpdated")
+
+    def within(days: int):
+        return F.count(F.when((age >= 0) & (age <= days * DAY_MS), 1))
+
+    counts = datasets.groupBy("instance_id").agg(
+        F.count(F.lit(1)).alias("n"), within(1).alias("d1"), within(7).alias("d7"),
+        within(30).alias("d30"), F.count(F.when(age > 90 * DAY_MS, 1)).alias("old"),
+        F.max("lastUpdated").alias("latest"))
+    zero = F.lit(0)
+    return usable.join(counts, "instance_id", "left").select(
+        "instance_id", "client", F.coalesce("n", zero).cast("bigint").alias("datasets"),
+        F.coalesce("d1", zero).cast("bigint").alias("updated_1d"),
+        F.coalesce("d7", zero).cast("bigint").alias("updated_7d"),
+        F.coalesce("d30", zero).cast("bigint").alias("updated_30d"),
+        F.coalesce("old", zero).cast("bigint").alias("stale_90d"),
+        from_epoch_millis("latest").alias("last_update"))
+
+
+def cards_without_active_creator(cards: DataFrame, users: DataFrame, usable: DataFrame) -> DataFrame:
+    """Cards whose creator is not an active user of the instance, to hand over before a purge.
+
+    reason: 'unknown_creator' (no such user), 'deleted_creator' or 'support_creator'.
+    """
+    people = users.select("instance_id", F.col("id").alias("creatorId"), F.lit(True).alias("_known"),
+                          F.coalesce("deleted", F.lit(False)).alias("_deleted"),
+                          F.coalesce("support", F.lit(False)).alias("_support"))
+    rows = with_instance(cards, usable).join(people, ["instance_id", "creatorId"], "left")
+    reason = (F.when(F.col("_known").isNull(), "unknown_creator")
+              .when(F.col("_deleted"), "deleted_creator")
+              .when(F.col("_support"), "support_creator"))
+    return (rows.select("instance_id", F.col("id").alias("card_id"), "title", "creatorId",
+                        F.col("viewInfo.totalViewCount").alias("views"), reason.alias("reason"))
+            .where(F.col("reason").isNotNull()))
+
+
+def unprotected_member_datasets(datasets: DataFrame, policies: DataFrame, usable: DataFrame,
+                                name: str = "Members [M][1]") -> DataFrame:
+    """Member datasets of usable instances that no row-level policy covers."""
+    from fleetscope.functions.columns import contains_ignore_case
+
+    members = with_instance(datasets.where(is_true(contains_ignore_case("name", name))), usable,
+                            "client")
+    covered = policies.select("instance_id", F.col("dataset_id").alias("id")).distinct()
+    return members.join(covered, ["instance_id", "id"], "left_anti").select(
+        "instance_id", "client", "id", "name", F.col("rowCount"),
+        from_epoch_millis("lastUpdated").alias("lastUpdated"))
+
+
 # --- jobs over a snapshot folder -------------------------------------------------------
 
 def run_empty_datasets(spark: SparkSession, root: str) -> DataFrame:
@@ -323,6 +377,21 @@ def run_unmigrated_hosts(spark: SparkSession, root: str) -> DataFrame:
     return unmigrated_hosts(Snapshot(spark, root).instances)
 
 
+def run_dataset_freshness_by_instance(spark: SparkSession, root: str) -> DataFrame:
+    s = Snapshot(spark, root)
+    return dataset_freshness_by_instance(s.datasets, s.usable_instances)
+
+
+def run_cards_without_active_creator(spark: SparkSession, root: str) -> DataFrame:
+    s = Snapshot(spark, root)
+    return cards_without_active_creator(s.cards, s.users, s.usable_instances)
+
+
+def run_unprotected_member_datasets(spark: SparkSession, root: str) -> DataFrame:
+    s = Snapshot(spark, root)
+    return unprotected_member_datasets(s.datasets, s.policies, s.usable_instances)
+
+
 def run_quarantine_unusable_rows(spark: SparkSession, root: str) -> DataFrame:
     s = Snapshot(spark, root)
     return quarantine_counts({t: s.table(t) for t in QUARANTINED_TABLES}, s.instances)
@@ -520,3 +589,36 @@ LEFT JOIN ds USING (instance_id) LEFT JOIN ext USING (instance_id) LEFT JOIN df
 LEFT JOIN stale USING (instance_id) LEFT JOIN cd USING (instance_id)
 LEFT JOIN vu USING (instance_id) LEFT JOIN po USING (instance_id)
 """
+
+DATASET_FRESHNESS_BY_INSTANCE_SQL = """
+WITH aged AS (SELECT instance_id, lastUpdated, 1706659200000 - lastUpdated AS age FROM datasets),
+counts AS (
+  SELECT instance_id, count(*) AS n,
+         count(*) FILTER (WHERE age BETWEEN 0 AND 86400000) AS d1,
+         count(*) FILTER (WHERE age BETWEEN 0 AND 604800000) AS d7,
+         count(*) FILTER (WHERE age BETWEEN 0 AND 2592000000) AS d30,
+         count(*) FILTER (WHERE age > 7776000000) AS old, max(lastUpdated) AS latest
+  FROM aged GROUP BY instance_id)
+SELECT i.instance_id, i.client, coalesce(c.n, 0) AS datasets, coalesce(c.d1, 0) AS updated_1d,
+       coalesce(c.d7, 0) AS updated_7d, coalesce(c.d30, 0) AS updated_30d,
+       coalesce(c.old, 0) AS stale_90d, epoch_ms(c.latest) AS last_update
+FROM instances i LEFT JOIN counts c ON c.instance_id = i.instance_id
+WHERE i.fetch_ok
+"""
+
+CARDS_WITHOUT_ACTIVE_CREATOR_SQL = """
+SELECT c.instance_id, c.id AS card_id, c.title, c.creatorId, c.viewInfo.totalViewCount AS views,
+       CASE WHEN u.id IS NULL THEN 'unknown_creator' WHEN u.deleted THEN 'deleted_creator'
+            ELSE 'support_creator' END AS reason
+FROM cards c
+JOIN instances i ON i.instance_id = c.instance_id AND i.fetch_ok
+LEFT JOIN users u ON u.instance_id = c.instance_id AND u.id = c.creatorId
+WHERE u.id IS NULL OR u.deleted OR u.support
+"""
+
+UNPROTECTED_MEMBER_DATASETS_SQL = """
+SELECT d.instance_id, i.client, d.id, d.name, d.rowCount, epoch_ms(d.lastUpdated) AS lastUpdated
+FROM datasets d JOIN instances i ON i.instance_id = d.instance_id AND i.fetch_ok
+WHERE contains(lower(d.name), lower('Members [M][1]'))
+  AND NOT EXISTS (SELECT 1 FROM policies p WHERE p.instance_id = d.instance_id AND p.dataset_id = d.id)
+"""

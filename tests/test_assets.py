@@ -20,6 +20,9 @@ QUERIES = [
     ("run_unmigrated_hosts", A.UNMIGRATED_HOSTS_SQL),
     ("run_quarantine_unusable_rows", A.QUARANTINE_UNUSABLE_ROWS_SQL),
     ("run_instance_asset_summary", A.INSTANCE_ASSET_SUMMARY_SQL),
+    ("run_dataset_freshness_by_instance", A.DATASET_FRESHNESS_BY_INSTANCE_SQL),
+    ("run_cards_without_active_creator", A.CARDS_WITHOUT_ACTIVE_CREATOR_SQL),
+    ("run_unprotected_member_datasets", A.UNPROTECTED_MEMBER_DATASETS_SQL),
 ]
 
 
