@@ -10,6 +10,7 @@ quarantine folder per table.  The job returns one row per written report.
 from __future__ import annotations
 
 import argparse
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,19 +54,30 @@ def audit_reports(snap: Snapshot, as_of: datetime | str | None = None) -> dict[s
 
 
 def run_audit(spark: SparkSession, snapshot: str, output: str,
-              as_of: datetime | str | None = None) -> DataFrame:
+              as_of: datetime | str | None = None, concurrent_jobs: int = 4) -> DataFrame:
+    """Write every report; ``concurrent_jobs`` reports are written at the same time, so
+    that many small reports keep the cluster busy instead of running one after another."""
     snap = Snapshot(spark, snapshot)
-    written = []
-    for name, report in audit_reports(snap, as_of).items():
+    reports = audit_reports(snap, as_of)
+
+    def write(name: str) -> None:
         if name == "policy_audit":
-            write_split(report, f"{output}/{name}", ["customer", "instance_id", "dataset_id"])
+            write_split(reports[name], f"{output}/{name}", ["customer", "instance_id", "dataset_id"])
+        elif name == "warehouse_totals_history":
+            assets.update_totals_history(f"{output}/{name}", snap.datasets, snap.usable_instances,
+                                         as_of)
+        elif name == "quarantine":
+            assets.write_quarantine({t: snap.table(t) for t in assets.QUARANTINED_TABLES},
+                                    snap.instances, f"{output}/{name}")
         else:
-            write_report(report, f"{output}/{name}")
-        written.append(name)
-    assets.update_totals_history(f"{output}/warehouse_totals_history", snap.datasets,
-                                 snap.usable_instances, as_of)
-    assets.write_quarantine({t: snap.table(t) for t in assets.QUARANTINED_TABLES}, snap.instances,
-                            f"{output}/quarantine")
+            write_report(reports[name], f"{output}/{name}")
+
+    tasks = ["policy_audit", *[n for n in reports if n != "policy_audit"],
+             "warehouse_totals_history", "quarantine"]
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_jobs)) as pool:
+        for done in [pool.submit(write, name) for name in tasks]:
+            done.result()
+    written = list(reports)
     stamp = as_datetime(as_of)
     counts = [spark.read.options(**CSV_READ_OPTIONS).csv(f"{output}/{name}")
               .agg(F.count(F.lit(1)).alias("rows"))
