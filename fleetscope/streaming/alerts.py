@@ -91,16 +91,23 @@ def start_failure_alerts(spark: SparkSession, feed_path: str, subscriptions: Dat
 def _upsert_counts(spark: SparkSession, table_path: str):
     """foreachBatch sink: replace the rows of the flows this batch updated.
 
-    Update mode emits the full current count of every changed flow, so applying a
-    batch twice (a retry after a failure) leaves the same table.
+    The table is partitioned by instance and only the instances a batch touches are
+    rewritten.  Update mode emits the full current count of every changed flow, so
+    applying a batch twice (a retry after a failure) leaves the same table.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
         changed = batch.select(*COUNT_COLUMNS)
         existing = read_existing(spark, table_path, changed.schema)
-        merged = changed if existing is None else existing.join(
-            changed.select("instance_id", "dataflow_id"), ["instance_id", "dataflow_id"],
-            "left_anti").unionByName(changed)
-        materialize(merged, f"counts-batch-{batch_id}").write.mode("overwrite").parquet(table_path)
+        merged = changed
+        if existing is not None:
+            touched = changed.select("instance_id").distinct()
+            merged = (existing.join(touched, "instance_id", "left_semi")
+                      .join(changed.select("instance_id", "dataflow_id"),
+                            ["instance_id", "dataflow_id"], "left_anti")
+                      .unionByName(changed))
+        (materialize(merged, f"counts-batch-{batch_id}").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("instance_id")
+         .parquet(table_path))
     return apply
 
 
@@ -147,4 +154,6 @@ def read_counts(spark: SparkSession, table_path: str) -> DataFrame:
     """The counts table; empty until a failure of a subscribed flow has streamed in."""
     schema = spark.createDataFrame([], COUNT_SCHEMA).schema
     existing = read_existing(spark, table_path, schema)
-    return existing if existing is not None else spark.createDataFrame([], schema)
+    if existing is None:
+        return spark.createDataFrame([], schema)
+    return existing.select(*COUNT_COLUMNS)
