@@ -7,7 +7,7 @@ min/max, which stays cheap even when one flow produces a large share of all runs
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetscope.functions.columns import from_epoch_millis, is_true
@@ -89,6 +89,59 @@ def failure_counts(alerts: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("failures"), F.max("lastUpdated").alias("last_failure"))
 
 
+def failure_streaks(executions: DataFrame, chunk_ms: int = 86_400_000) -> DataFrame:
+    """Longest and current run of consecutive failed runs per flow.
+
+    Runs (first arrivals) are ordered by end time, then execution id; a run whose
+    ``failed`` is not true ends a streak.  A window over all runs of one flow would put a
+    flow with a large share of the feed into one task, so runs are cut into time chunks
+    of ``chunk_ms`` per flow: streaks are found inside each chunk, and only per-chunk
+    summaries (leading and trailing failed runs, longest inner streak, whether every run
+    failed) are folded along the flow's chunks.
+    """
+    flow = ["instance_id", "dataflow_id"]
+    runs = (_distinct_runs(executions, "dataflow_id", "failed", "lastUpdated")
+            .withColumn("_chunk", F.floor(F.col("lastUpdated") / F.lit(chunk_ms)))
+            .withColumn("_ok", ~is_true("failed")))
+    in_chunk = (Window.partitionBy(*flow, "_chunk").orderBy("lastUpdated", "execution_id")
+                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    runs = runs.withColumn("_breaks", F.sum(F.col("_ok").cast("int")).over(in_chunk))
+    islands = (runs.where(~F.col("_ok")).groupBy(*flow, "_chunk", "_breaks")
+               .agg(F.count(F.lit(1)).alias("_len")))
+    chunks = runs.groupBy(*flow, "_chunk").agg(
+        F.count(F.lit(1)).alias("n"), F.max("_breaks").alias("_last_break"),
+        F.max("lastUpdated").alias("_last_run"))
+    streaks = chunks.join(islands, [*flow, "_chunk"], "left").groupBy(*flow, "_chunk").agg(
+        F.first("n").alias("n"), F.first("_last_break").alias("_last_break"),
+        F.first("_last_run").alias("_last_run"),
+        F.coalesce(F.max("_len"), F.lit(0)).alias("inner"),
+        F.coalesce(F.max(F.when(F.col("_breaks") == 0, F.col("_len"))), F.lit(0)).alias("prefix"),
+        F.coalesce(F.max(F.when(F.col("_breaks") == F.col("_last_break"), F.col("_len"))),
+                   F.lit(0)).alias("suffix"))
+    # Along the flow's chunks: a chunk with a successful run opens a new group; a streak
+    # crossing chunks is the opening chunk's suffix, the whole all-failed chunks after it,
+    # and the prefix of the chunk that opens the next group.
+    along = Window.partitionBy(*flow).orderBy("_chunk").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    broken = F.col("_last_break") > 0
+    streaks = streaks.withColumn("_group", F.sum(broken.cast("int")).over(along))
+    groups = streaks.groupBy(*flow, "_group").agg(
+        F.sum(F.when(broken, F.col("suffix")).otherwise(F.col("n"))).alias("_run"),
+        F.max(F.when(broken, F.col("prefix"))).alias("_opening_prefix"))
+    next_prefix = F.lead("_opening_prefix").over(Window.partitionBy(*flow).orderBy("_group"))
+    groups = groups.withColumn("_span", F.col("_run") + F.coalesce(next_prefix, F.lit(0)))
+    per_flow = groups.groupBy(*flow).agg(
+        F.max("_span").alias("_span_max"),
+        F.max(F.struct("_group", "_run"))["_run"].alias("current_streak"))
+    totals = streaks.groupBy(*flow).agg(
+        F.sum("n").alias("runs"), F.max("inner").alias("_inner_max"),
+        F.max("_last_run").alias("_last_run"))
+    return totals.join(per_flow, flow).select(
+        *flow, "runs", F.greatest("_inner_max", "_span_max").cast("bigint").alias("longest_streak"),
+        F.col("current_streak").cast("bigint").alias("current_streak"),
+        from_epoch_millis("_last_run").alias("last_run"))
+
+
 # --- jobs over a snapshot folder -------------------------------------------------------
 
 def subscriptions_of(snap: Snapshot) -> DataFrame:
@@ -109,6 +162,10 @@ def run_dataflow_last_runs(spark: SparkSession, root: str) -> DataFrame:
     return dataflow_last_runs(s.executions, s.dataflows)
 
 
+def run_failure_streaks(spark: SparkSession, root: str) -> DataFrame:
+    return failure_streaks(Snapshot(spark, root).executions)
+
+
 def run_failure_alerts(spark: SparkSession, root: str) -> DataFrame:
     s = Snapshot(spark, root)
     return failure_alerts(s.executions, subscriptions_of(s))
@@ -176,3 +233,20 @@ def update_run_history(spark: SparkSession, path: str, executions: DataFrame) ->
     from fleetscope.sources.tables import merge_into
 
     return merge_into(spark, path, executions, RUN_KEY, ["received_at"], keep="earliest")
+
+FAILURE_STREAKS_SQL = f"""
+WITH runs AS ({DEDUPLICATED_EXECUTIONS_SQL}),
+o AS (
+  SELECT *, coalesce(failed, false) AS f,
+         sum(CASE WHEN coalesce(failed, false) THEN 0 ELSE 1 END) OVER (
+           PARTITION BY instance_id, dataflow_id ORDER BY lastUpdated, execution_id
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS g
+  FROM runs),
+islands AS (SELECT instance_id, dataflow_id, g, count(*) FILTER (WHERE f) AS len FROM o GROUP BY ALL),
+flows AS (SELECT instance_id, dataflow_id, max(g) AS gmax, count(*) AS runs, max(lastUpdated) AS lu
+          FROM o GROUP BY ALL)
+SELECT l.instance_id, l.dataflow_id, l.runs, max(i.len) AS longest_streak,
+       max(i.len) FILTER (WHERE i.g = l.gmax) AS current_streak, epoch_ms(l.lu) AS last_run
+FROM flows l JOIN islands i ON i.instance_id = l.instance_id AND i.dataflow_id = l.dataflow_id
+GROUP BY l.instance_id, l.dataflow_id, l.runs, l.lu
+"""

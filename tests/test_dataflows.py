@@ -23,6 +23,7 @@ QUERIES = [
     (R, "run_dataflow_failure_rates", R.DATAFLOW_FAILURE_RATES_SQL),
     (R, "run_dataflow_last_runs", R.DATAFLOW_LAST_RUNS_SQL),
     (R, "run_failure_alerts", R.FAILURE_ALERTS_SQL),
+    (R, "run_failure_streaks", R.FAILURE_STREAKS_SQL),
     (AL, "run_failure_alerts_stream", R.FAILURE_ALERTS_SQL),
     (AL, "run_failure_counts_stream", R.FAILURE_COUNTS_SQL),
 ]
