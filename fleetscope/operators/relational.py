@@ -51,6 +51,21 @@ def slice_rows(df: DataFrame, order: Sequence[Column], offset: int = 0,
     return ordered if limit is None else ordered.limit(limit)
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int = 10_000,
+                       max_bytes: int = 64 * 1024 * 1024) -> DataFrame:
+    """``df`` hinted for broadcast only when it is measured to be small.
+
+    The check reads at most ``max_rows + 1`` rows and sums their size as JSON text, so
+    it stays cheap however large ``df`` turns out to be.  Above either bound no hint is
+    given and the planner keeps a distributed (shuffle or cartesian) join.
+    """
+    sample = df.limit(max_rows + 1)
+    size = sample.agg(F.count(F.lit(1)).alias("rows"),
+                      F.sum(F.length(F.to_json(F.struct(*df.columns)))).alias("bytes")).first()
+    small = size["rows"] <= max_rows and (size["bytes"] or 0) <= max_bytes
+    return F.broadcast(df) if small else df
+
+
 def with_instance(df: DataFrame, usable: DataFrame, *columns: str) -> DataFrame:
     """Keep rows of usable instances and add the requested instance columns.
 

@@ -1,7 +1,8 @@
 """Exported card and dataflow definitions: their bindings and per-tenant renderings.
 
-Templates are a small fixed set and every one is rendered for every target tenant, so
-the template side is broadcast and the target list streams past it.  Each rendering
+Every template is rendered for every target tenant.  Templates are a small exported
+set, so the template side is broadcast after its size is measured (a larger set stays a
+distributed cartesian join) and the target list streams past it.  Each rendering
 starts from the original document, never from another target's rendering.
 """
 
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from fleetscope.functions.columns import keyword_match
 from fleetscope.functions.json_text import (
     first_value_of_key, occurrences, replace_text, set_top_level, top_level)
+from fleetscope.operators.relational import broadcast_if_small
 from fleetscope.reports.dataflows import MEMBER_OUTPUT_KEYWORDS, dataflow_outputs
 from fleetscope.sources.snapshot import Snapshot
 
@@ -40,8 +42,8 @@ def member_dataset_per_instance(details: DataFrame,
 
 
 def plan_card_publication(templates: DataFrame, usable: DataFrame, details: DataFrame) -> DataFrame:
-    cards = F.broadcast(template_bindings(templates).where(F.col("kind") == "card")
-                        .join(templates.select("json_name", "document"), "json_name"))
+    cards = broadcast_if_small(template_bindings(templates).where(F.col("kind") == "card")
+                               .join(templates.select("json_name", "document"), "json_name"))
     targets = (usable.where(F.col("publish_page_id").isNotNull())
                .select("instance_id", "publish_page_id", "publish_card_id")
                .join(member_dataset_per_instance(details), "instance_id", "left"))
@@ -60,8 +62,8 @@ def plan_dataflow_copies(templates: DataFrame, instances: DataFrame, usable: Dat
     """Each dataflow definition for every other usable tenant, organisation prefix swapped."""
     prefixes = instances.select(F.col("instance_id").alias("source_instance_id"),
                                 F.col("org_prefix").alias("_source_prefix"))
-    flows = F.broadcast(templates.where(F.col("kind") == "dataflow")
-                        .join(prefixes, "source_instance_id", "left"))
+    flows = broadcast_if_small(templates.where(F.col("kind") == "dataflow")
+                               .join(prefixes, "source_instance_id", "left"))
     targets = usable.select("instance_id", F.col("org_prefix").alias("_target_prefix"))
     pairs = targets.crossJoin(flows).where(F.col("instance_id") != F.col("source_instance_id"))
     return pairs.select(

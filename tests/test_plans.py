@@ -190,3 +190,20 @@ def test_text_search_equals_brute_force(spark):
             status = "planned" if len(hits) == 1 else "ambiguous" if hits else "not_found"
             want[(n, inst)] = (len(hits), best.id if best else None, status)
     assert got == want
+
+
+def test_template_side_broadcast_only_when_small(spark):
+    from fleetscope.operators.relational import broadcast_if_small
+
+    targets = spark.range(50).withColumnRenamed("id", "t")
+    small = spark.range(3).withColumnRenamed("id", "s")
+    hinted = targets.crossJoin(broadcast_if_small(small, max_rows=3))
+    assert "BroadcastNestedLoopJoin" in hinted._jdf.queryExecution().executedPlan().toString()
+    assert hinted.count() == 150
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        unhinted = targets.crossJoin(broadcast_if_small(small, max_rows=2))
+        assert "Broadcast" not in unhinted._jdf.queryExecution().executedPlan().toString()
+        assert unhinted.count() == 150
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
