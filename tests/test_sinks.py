@@ -54,6 +54,18 @@ def test_split_writes_one_folder_per_region(spark, medium):
     assert rows_of_spark(back.select("Region", blank)) == rows_of_spark(regional.select("Region", blank))
 
 
+def test_split_rewrite_replaces_the_whole_folder(spark):
+    out = f"{_folder()}/split"
+    write_split(spark.createDataFrame([("a", 1), ("b", 2)], "k string, v long"), out, ["k"])
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        write_split(spark.createDataFrame([("b", 3)], "k string, v long"), out, ["k"])
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    assert sorted(f for f in os.listdir(out) if f.startswith("k=")) == ["k=b"]
+    assert [tuple(r) for r in spark.read.options(**CSV_READ_OPTIONS).csv(out).collect()] == [("3", "b")]
+
+
 def test_history_replaces_only_its_own_run(spark, medium):
     snap = Snapshot(spark, medium)
     path = f"{_folder()}/history"
