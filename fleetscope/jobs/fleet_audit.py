@@ -22,13 +22,21 @@ from fleetscope.reports import access, assets, dataflows, domains
 from fleetscope.session import scratch_folder
 from fleetscope.sources.files import CSV_READ_OPTIONS, write_report, write_split
 from fleetscope.sources.snapshot import Snapshot
+from fleetscope.sources.tables import materialize
 
 
-def audit_reports(snap: Snapshot, as_of: datetime | str | None = None) -> dict[str, DataFrame]:
-    """The report tables of one audit run, by report name (all lazy)."""
+def audit_reports(snap: Snapshot, as_of: datetime | str | None = None,
+                  member_domains: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The report tables of one audit run, by report name (all lazy).
+
+    ``member_domains`` is the member email domain report when it is already computed;
+    both that report and the regional ranking are derived from it.
+    """
     u = snap.usable_instances
-    regional = domains.domains_by_region(
-        domains.member_email_domains(snap.datasets, snap.member_rows, u, as_of=as_of))
+    if member_domains is None:
+        member_domains = domains.member_email_domains(snap.datasets, snap.member_rows, u,
+                                                      as_of=as_of)
+    regional = domains.domains_by_region(member_domains)
     return {
         "empty_datasets": assets.empty_datasets(snap.datasets, u),
         "external_datasets": assets.external_datasets(snap.datasets, u),
@@ -44,8 +52,7 @@ def audit_reports(snap: Snapshot, as_of: datetime | str | None = None) -> dict[s
         "role_distribution": access.role_distribution(snap.users, u),
         "policy_audit": access.policy_audit(snap.policies, snap.group_members, snap.users,
                                             snap.datasets, u),
-        "member_email_domains": domains.member_email_domains(snap.datasets, snap.member_rows, u,
-                                                             as_of=as_of),
+        "member_email_domains": member_domains,
         "top_domains_by_region": domains.top_domains_by_region(regional),
         "unmigrated_hosts": assets.unmigrated_hosts(snap.instances),
         "failure_subscriptions": plan_failure_subscriptions(snap.dataflows, u),
@@ -56,9 +63,16 @@ def audit_reports(snap: Snapshot, as_of: datetime | str | None = None) -> dict[s
 def run_audit(spark: SparkSession, snapshot: str, output: str,
               as_of: datetime | str | None = None, concurrent_jobs: int = 4) -> DataFrame:
     """Write every report; ``concurrent_jobs`` reports are written at the same time, so
-    that many small reports keep the cluster busy instead of running one after another."""
+    that many small reports keep the cluster busy instead of running one after another.
+
+    The member export is the largest table and two reports start from its email
+    domains, so those are written once to the checkpoint folder and read by both.
+    """
     snap = Snapshot(spark, snapshot)
-    reports = audit_reports(snap, as_of)
+    member_domains = materialize(
+        domains.member_email_domains(snap.datasets, snap.member_rows, snap.usable_instances,
+                                     as_of=as_of), "fleet-audit-domains")
+    reports = audit_reports(snap, as_of, member_domains)
 
     def write(name: str) -> None:
         if name == "policy_audit":
