@@ -306,8 +306,30 @@ def unprotected_member_datasets(datasets: DataFrame, policies: DataFrame, usable
         from_epoch_millis("lastUpdated").alias("lastUpdated"))
 
 
+def duplicate_dataset_names(datasets: DataFrame, usable: DataFrame) -> DataFrame:
+    """Datasets of a usable instance whose name, trimmed and ignoring case, another
+    dataset of the same instance also has: candidates to merge or rename.
+
+    Copies per name are counted first (a partial aggregate, so a name held by a large
+    share of the datasets is reduced in every task) and joined back to the datasets
+    of the names held more than once; no window has to hold a whole name group.
+    """
+    named = with_instance(datasets.where(F.col("name").isNotNull()), usable, "client").withColumn(
+        "name_key", F.lower(F.trim("name")))
+    repeated = (named.groupBy("instance_id", "name_key").agg(F.count(F.lit(1)).alias("copies"))
+                .where(F.col("copies") > 1))
+    return named.join(repeated, ["instance_id", "name_key"]).select(
+        "instance_id", "client", "name_key", "id", "name", "copies", "rowCount",
+        from_epoch_millis("lastUpdated").alias("lastUpdated"))
+
+
 # --- jobs over a snapshot folder -------------------------------------------------------
 
+def run_duplicate_dataset_names(spark: SparkSession, root: str) -> DataFrame:
+    s = Snapshot(spark, root)
+    return duplicate_dataset_names(s.datasets, s.usable_instances)
+
+
 def run_empty_datasets(spark: SparkSession, root: str) -> DataFrame:
     s = Snapshot(spark, root)
     return empty_datasets(s.datasets, s.usable_instances)
@@ -622,3 +644,15 @@ FROM datasets d JOIN instances i ON i.instance_id = d.instance_id AND i.fetch_ok
 WHERE contains(lower(d.name), lower('Members [M][1]'))
   AND NOT EXISTS (SELECT 1 FROM policies p WHERE p.instance_id = d.instance_id AND p.dataset_id = d.id)
 """
+
+DUPLICATE_DATASET_NAMES_SQL = """
+WITH named AS (
+  SELECT d.*, i.client, lower(trim(d.name)) AS name_key
+  FROM datasets d JOIN instances i ON i.instance_id = d.instance_id AND i.fetch_ok
+  WHERE d.name IS NOT NULL),
+repeated AS (
+  SELECT instance_id, name_key, count(*) AS copies FROM named GROUP BY ALL HAVING count(*) > 1)
+SELECT n.instance_id, n.client, n.name_key, n.id, n.name, r.copies, n.rowCount,
+       epoch_ms(n.lastUpdated) AS lastUpdated
+FROM named n JOIN repeated r USING (instance_id, name_key)
+"""

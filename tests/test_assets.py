@@ -23,6 +23,7 @@ QUERIES = [
     ("run_dataset_freshness_by_instance", A.DATASET_FRESHNESS_BY_INSTANCE_SQL),
     ("run_cards_without_active_creator", A.CARDS_WITHOUT_ACTIVE_CREATOR_SQL),
     ("run_unprotected_member_datasets", A.UNPROTECTED_MEMBER_DATASETS_SQL),
+    ("run_duplicate_dataset_names", A.DUPLICATE_DATASET_NAMES_SQL),
 ]
 
 
