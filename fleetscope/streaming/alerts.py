@@ -96,18 +96,20 @@ def _upsert_counts(spark: SparkSession, table_path: str):
     applying a batch twice (a retry after a failure) leaves the same table.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select(*COUNT_COLUMNS)
+        # The batch is written once, so the stateful plan behind it runs once however
+        # often the merge below refers to it.
+        changed = materialize(batch.select(*COUNT_COLUMNS), f"counts-changes-{batch_id}")
         existing = read_existing(spark, table_path, changed.schema)
         merged = changed
         if existing is not None:
             touched = changed.select("instance_id").distinct()
-            merged = (existing.join(touched, "instance_id", "left_semi")
-                      .join(changed.select("instance_id", "dataflow_id"),
-                            ["instance_id", "dataflow_id"], "left_anti")
-                      .unionByName(changed))
-        (materialize(merged, f"counts-batch-{batch_id}").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("instance_id")
-         .parquet(table_path))
+            merged = materialize(
+                existing.join(touched, "instance_id", "left_semi")
+                .join(changed.select("instance_id", "dataflow_id"),
+                      ["instance_id", "dataflow_id"], "left_anti")
+                .unionByName(changed), f"counts-batch-{batch_id}")
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("instance_id").parquet(table_path))
     return apply
 
 
