@@ -41,6 +41,28 @@ def test_header_mismatch_aligns_by_name(spark):
     assert rows == sorted([("1", "2", None), ("1", None, "2"), ("2", "1", None)], key=repr)
 
 
+def test_many_report_files_grouped_by_header_in_one_job(spark, monkeypatch):
+    import fleetscope.sources.files as files_module
+
+    root = _folder()
+    specs = [("one", "x long, y long", (1, 2)), ("two", "y long, x long", (1, 2)),
+             ("three", "x long, z long", (1, 2)), ("with space", "z long, x long", (5, 6))]
+    for name, cols, row in specs:
+        write_report(spark.createDataFrame([row], cols), f"{root}/{name}")
+    paths = [f"{root}/{n}/{f}" for n, _, _ in specs
+             for f in os.listdir(f"{root}/{n}") if f.endswith(".csv")]
+    per_file = files_module.csv_header_groups(spark, paths)
+    monkeypatch.setattr(files_module, "MANY_FILES", 0)
+    one_job = files_module.csv_header_groups(spark, paths)
+    # The one-job form names files by their full URI.
+    assert ({h: sorted(f) for h, f in per_file.items()}
+            == {h: sorted(f.removeprefix("file:") for f in fs) for h, fs in one_job.items()})
+    got = combine_csv_reports(spark, paths)
+    rows = sorted((tuple(r[c] for c in ("x", "y", "z")) for r in got.collect()), key=repr)
+    assert rows == sorted([("1", "2", None), ("2", "1", None), ("1", None, "2"), ("6", None, "5")],
+                          key=repr)
+
+
 def test_split_writes_one_folder_per_region(spark, medium):
     regional = domains.run_distinct_domains_by_region(spark, medium)
     out = f"{_folder()}/split"
