@@ -118,6 +118,31 @@ def test_upsert_later_fetch_wins_and_rerun_changes_nothing(spark, medium):
     assert rows_of_spark(spark.read.schema(DATAFLOWS).parquet(path).select(*listing.columns)) == want
 
 
+def test_merge_stopped_while_replacing_partitions_is_completed(spark, medium):
+    import shutil
+
+    from fleetscope.sources import tables
+
+    listing = Snapshot(spark, medium).dataflows
+    keys, order = ["instance_id", "databaseId"], ["fetched_at"]
+    root = _folder()
+    path = f"{root}/state"
+    merge_into(spark, path, listing, keys, order)
+    want = rows_of_spark(spark.read.schema(DATAFLOWS).parquet(path).select(*listing.columns))
+    # A merge that noted its start and then stopped after Spark removed the partitions it
+    # was replacing: its rows are in the checkpoint folder, the partition is gone.
+    source = f"{root}/merge-rows"
+    spark.read.schema(DATAFLOWS).parquet(path).write.parquet(source)
+    tables._note(spark, path, "started", "stopped-merge", source, "instance_id")
+    gone = sorted(f for f in os.listdir(path) if f.startswith("instance_id="))[0]
+    shutil.rmtree(f"{path}/{gone}")
+    assert len(tables.unfinished_merges(spark, path)) == 1
+    merge_into(spark, path, listing.where(F.lit(False)), keys, order)
+    got = rows_of_spark(spark.read.schema(DATAFLOWS).parquet(path).select(*listing.columns))
+    assert got == want
+    assert tables.unfinished_merges(spark, path) == []
+
+
 def test_run_history_keeps_first_arrival_and_reruns_add_nothing(spark, medium):
     feed = Snapshot(spark, medium).executions
     path = f"{_folder()}/runs"
