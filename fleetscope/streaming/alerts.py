@@ -22,7 +22,7 @@ from fleetscope import schemas
 from fleetscope.reports.runs import ALERT_COLUMNS, subscribed_failures, subscriptions_of
 from fleetscope.session import scratch_folder
 from fleetscope.sources.snapshot import Snapshot
-from fleetscope.sources.tables import materialize, read_existing
+from fleetscope.sources.tables import apply_merge, materialize, read_existing, recover_merges
 
 COUNT_COLUMNS = ["instance_id", "dataflow_id", "failures", "last_failure"]
 ALERT_SCHEMA = ("instance_id string, dataflow_id bigint, execution_id bigint, name string, "
@@ -93,23 +93,26 @@ def _upsert_counts(spark: SparkSession, table_path: str):
 
     The table is partitioned by instance and only the instances a batch touches are
     rewritten.  Update mode emits the full current count of every changed flow, so
-    applying a batch twice (a retry after a failure) leaves the same table.
+    applying a batch twice (a retry after a failure) leaves the same table.  Each batch
+    first completes a replacement that an earlier batch left half-way (the merge log of
+    the table), so a restart never merges against a missing partition.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
         # The batch is written once, so the stateful plan behind it runs once however
         # often the merge below refers to it.
         changed = materialize(batch.select(*COUNT_COLUMNS), f"counts-changes-{batch_id}")
+        recover_merges(spark, table_path, changed.schema)
         existing = read_existing(spark, table_path, changed.schema)
         merged = changed
         if existing is not None:
             touched = changed.select("instance_id").distinct()
-            merged = materialize(
-                existing.join(touched, "instance_id", "left_semi")
-                .join(changed.select("instance_id", "dataflow_id"),
-                      ["instance_id", "dataflow_id"], "left_anti")
-                .unionByName(changed), f"counts-batch-{batch_id}")
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("instance_id").parquet(table_path))
+            merged = (existing.join(touched, "instance_id", "left_semi")
+                      .join(changed.select("instance_id", "dataflow_id"),
+                            ["instance_id", "dataflow_id"], "left_anti")
+                      .unionByName(changed))
+        source = scratch_folder(spark, f"counts-batch-{batch_id}")
+        merged.write.parquet(source)
+        apply_merge(spark, table_path, source, changed.schema, "instance_id")
     return apply
 
 
