@@ -93,15 +93,21 @@ def _upsert_counts(spark: SparkSession, table_path: str):
 
     The table is partitioned by instance and only the instances a batch touches are
     rewritten.  Update mode emits the full current count of every changed flow, so
-    applying a batch twice (a retry after a failure) leaves the same table.  Each batch
-    first completes a replacement that an earlier batch left half-way (the merge log of
-    the table), so a restart never merges against a missing partition.
+    applying a batch twice (a retry after a failure) leaves the same table.  The first
+    batch after a start completes a replacement that a stopped run left half-way (the
+    merge log of the table), so a restart never merges against a missing partition; a
+    batch that fails inside a running query stops the query, so later batches of the
+    same start need no check.
     """
+    started = {"checked": False}
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         # The batch is written once, so the stateful plan behind it runs once however
         # often the merge below refers to it.
         changed = materialize(batch.select(*COUNT_COLUMNS), f"counts-changes-{batch_id}")
-        recover_merges(spark, table_path, changed.schema)
+        if not started["checked"]:
+            recover_merges(spark, table_path, changed.schema)
+            started["checked"] = True
         existing = read_existing(spark, table_path, changed.schema)
         merged = changed
         if existing is not None:
