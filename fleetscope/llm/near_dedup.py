@@ -26,6 +26,9 @@ BAND_HASHES = 2      # minimum hashes in each band
 _SEEDS = mixed(np.arange(1, 2 * BANDS * BAND_HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 _NO_WORDS = "no words"
 
+# Similar texts differ in at most this many of 256 sketch bits, 4.5 deviations above the mean.
+_MOST_DIFFERENT_BITS = 38
+
 
 def shingles(texts: pa.Array, length: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
     """The distinct shingle hashes of each text, sorted.
@@ -42,23 +45,35 @@ def shingles(texts: pa.Array, length: int = SHINGLE_WORDS) -> Iterator[np.ndarra
                 yield window_hashes(words[start:end], end - start) if end > start else words[:0]
 
 
+def sketch_bits(found: np.ndarray) -> list[int]:
+    """A bit of the least hash in each 256th of the range, as four numbers."""
+    place = (found >> np.uint64(56)).astype(np.int64)
+    first = np.flatnonzero(np.diff(place, prepend=-1))
+    bits = np.zeros(256, dtype=np.uint8)
+    bits[place[first]] = found[first] & np.uint64(1)
+    return np.packbits(bits).view(np.int64).tolist()
+
+
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, digests, bands = [], [], []
+        sizes, digests, bands, bits = [], [], [], []
         for found in shingles(batch["text"]):
             sizes.append(len(found))
             if not len(found):
                 digests.append(_NO_WORDS)
                 bands.append(None)
+                bits.append(None)
                 continue
             digests.append(f"{len(found)}-{int(found.sum(dtype=np.uint64)):x}-{int(mixed(found).sum(dtype=np.uint64)):x}")
             # a product with an odd number orders the set anew for each seed
             low = np.array([(found * seed).min() for seed in _SEEDS])
             pair = low.reshape(-1, BAND_HASHES)
             bands.append(mixed(pair[:, 0] * np.uint64(3) + mixed(pair[:, 1])).view(np.int64).tolist())
+            bits.append(sketch_bits(found))
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.string()), pa.array(bands, pa.list_(pa.int64()))],
-            names=["doc_id", "n_shingles", "set_id", "bands"])
+            [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.string()), pa.array(bands, pa.list_(pa.int64())),
+             pa.array(bits, pa.list_(pa.int64()))],
+            names=["doc_id", "n_shingles", "set_id", "bands", "bits"])
 
 
 def table_keys(bands: Column) -> Column:
@@ -117,31 +132,33 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     id are linked with nothing and kept.  An empty table gives an empty result.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    sketches = saved(texts.mapInArrow(_sketch, "doc_id long, n_shingles long, set_id string, bands array<long>"), "sketches")
+    sketches = saved(texts.mapInArrow(_sketch, "doc_id long, n_shingles long, set_id string, bands array<long>, bits array<long>"), "sketches")
 
     # Texts with equal sets are one group from the start; only the first of them goes on.
     sets = sketches.where("n_shingles > 0 and doc_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("leader"), F.min_by("bands", "doc_id").alias("bands"),
-        F.first("n_shingles").alias("size"))
+        F.min_by("bits", "doc_id").alias("bits"), F.first("n_shingles").alias("size"))
     leaders = saved(sets, "leaders")
-    entries = leaders.select(F.col("leader").alias("id"), "size", F.explode(table_keys(F.col("bands"))).alias("key"))
+    entries = leaders.select(F.col("leader").alias("id"), "size", "bits", F.explode(table_keys(F.col("bands"))).alias("key"))
     shared = entries.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     met = saved(entries.join(shared, "key"), "met")
 
     # In every table the text that meets the most others stands for its bucket.
     known = met.groupBy("id").agg(F.sum("n").alias("popular"))
     bucket = Window.partitionBy("key")
-    centre = F.max(F.struct("popular", -F.col("id"), "size")).over(bucket)
+    centre = F.max(F.struct("popular", -F.col("id"), "size", "bits")).over(bucket)
     stars = _pairs(met.join(known, "id").withColumn("centre", centre)
-             .select("id", "size", (-F.col("centre")["col2"]).alias("other"), F.col("centre")["size"].alias("other_size")))
+             .select("id", "size", "bits", (-F.col("centre")["col2"]).alias("other"), F.col("centre")["size"].alias("other_size"),
+                           F.col("centre")["bits"].alias("other_bits")))
     links = _confirmed(stars, texts)
     groups = components(links)
 
     # What is still apart in a bucket is compared directly.
-    placed = (met.join(groups, "id", "left").select("key", "id", "size", F.coalesce("component", "id").alias("part")))
+    placed = (met.join(groups, "id", "left").select("key", "id", "size", "bits", F.coalesce("component", "id").alias("part")))
     split = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("key")
     apart = placed.join(split, "key")
-    left, right = apart, apart.select("key", F.col("id").alias("other"), F.col("size").alias("other_size"), F.col("part").alias("other_part"))
+    left, right = apart, apart.select("key", F.col("id").alias("other"), F.col("size").alias("other_size"), F.col("bits").alias("other_bits"),
+                                     F.col("part").alias("other_part"))
     rest = left.join(right, "key").where("id < other and part <> other_part")
     more = _confirmed(_pairs(rest), texts)
     if not more.isEmpty():
@@ -156,9 +173,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def _pairs(met: DataFrame) -> DataFrame:
-    """Distinct pairs whose set sizes alone do not rule out that they are similar."""
+    """Distinct pairs whose sizes and sketch bits do not rule out that they are similar.
+
+    Every element that only one set has changes one bit at most, which bounds small sets exactly.
+    """
+    different = sum((F.bit_count(F.get("bits", F.lit(i)).bitwiseXOR(F.get("other_bits", F.lit(i)))) for i in range(4)), F.lit(0))
+    only_one = F.floor((100 - SIMILAR_PERCENT) * (F.col("size") + F.col("other_size")) / (100 + SIMILAR_PERCENT))
     return (met.where(F.col("id") != F.col("other"))
             .where(100 * F.least("size", "other_size") >= SIMILAR_PERCENT * F.greatest("size", "other_size"))
+            .where(different <= F.least(F.lit(_MOST_DIFFERENT_BITS), only_one))
             .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
 
 

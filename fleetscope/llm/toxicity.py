@@ -68,7 +68,8 @@ def fit(texts: pa.Array, labels: np.ndarray, bits: int = BITS, alpha: float = 2.
         l1: float = 6.0, l2: float = 0.1, epochs: int = 5, seed: int = 3) -> Model:
     """Learn from labelled texts, one at a time, in a seeded order for each epoch.
 
-    A feature counts once for each text, however often it occurs.  With no labelled rows the model scores every text 0.5; with one label only, near that one.
+    A feature counts once for each text, however often it occurs.  With no labelled rows
+    the model scores every text 0.5; with one label only, near that one.
     """
     size = 1 << bits
     z, n = np.zeros(size + 1), np.zeros(size + 1)
