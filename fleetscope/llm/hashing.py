@@ -107,3 +107,15 @@ def window_rows(bounds: np.ndarray, length: int) -> np.ndarray:
         return np.zeros(0, dtype=bool)
     left = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(total)
     return left[:total - length + 1] >= length
+
+
+def byte_values(data: np.ndarray) -> np.ndarray:
+    """A well-spread 64-bit value for each byte, to hash windows of bytes."""
+    return _BYTES[data]
+
+
+def span_hashes(values: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The hash of the values from each `begin` up to its `end`."""
+    power, inverse = powers(len(values) + 1)
+    prefix = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(values * power[:-1], dtype=np.uint64)])
+    return mixed((prefix[end] - prefix[begin]) * inverse[begin])
