@@ -4,17 +4,13 @@ The feed is read as a file stream with its declared schema, in arrival order.  T
 subscription plan is written once next to the checkpoint when the job first starts,
 so every micro-batch and every restart joins against the same subscriptions.
 
-A run can be delivered twice, a little later.  Copies are dropped with
-``dropDuplicatesWithinWatermark`` on the arrival time: the state only holds runs seen
-within ``duplicate_window`` and is purged as the watermark passes, so it does not grow
-with the feed.  Runs that end days before they arrive are not late for this watermark,
-which is on arrival, so they still alert.
+A run can be delivered twice, and files can arrive in any order, at any time.  Each run
+still counts once: the state holds the key of every failed run of a subscribed flow and
+nothing else, which the RocksDB store keeps on disk.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +18,7 @@ from fleetscope import schemas
 from fleetscope.reports.runs import ALERT_COLUMNS, subscribed_failures, subscriptions_of
 from fleetscope.session import scratch_folder
 from fleetscope.sources.snapshot import Snapshot
-from fleetscope.sources.tables import apply_merge, materialize, read_existing, recover_merges
+from fleetscope.sources.tables import apply_merge, materialize, path_status, read_existing, recover_merges
 
 COUNT_COLUMNS = ["instance_id", "dataflow_id", "failures", "last_failure"]
 ALERT_SCHEMA = ("instance_id string, dataflow_id bigint, execution_id bigint, name string, "
@@ -56,30 +52,26 @@ def feed_stream(spark: SparkSession, feed_path: str, files_per_batch: int | None
     return reader.parquet(feed_path)
 
 
-def snapshot_feed(root: str) -> tuple[str, str | None]:
+def snapshot_feed(spark: SparkSession, root: str) -> tuple[str, str | None]:
     """Folder and file filter of a snapshot's run feed (a single file or a folder of files)."""
     path = f"{root}/executions.parquet"
-    if os.path.isfile(path):
+    status = path_status(spark, path)
+    if status is not None and status.isFile():
         return root, "executions.parquet"
     return path, None
 
 
-def alert_stream(feed: DataFrame, subscriptions: DataFrame,
-                 duplicate_window: str = "1 day") -> DataFrame:
+def alert_stream(feed: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Failed runs of subscribed flows, each run once (same rules as the batch job)."""
-    failures = subscribed_failures(feed, subscriptions)
-    return (failures.withWatermark("received_at", duplicate_window)
-            .dropDuplicatesWithinWatermark(["instance_id", "execution_id"]))
+    return subscribed_failures(feed, subscriptions).dropDuplicates(["instance_id", "execution_id"])
 
 
 def start_failure_alerts(spark: SparkSession, feed_path: str, subscriptions: DataFrame,
                          sink_path: str, checkpoint: str, files_per_batch: int | None = None,
-                         duplicate_window: str = "1 day", available_now: bool = True,
-                         file_name: str | None = None):
+                         available_now: bool = True, file_name: str | None = None):
     """Append alerts to a Parquet sink; the checkpoint makes a restart resume exactly."""
     subs = fixed_subscriptions(spark, checkpoint, subscriptions)
-    alerts = alert_stream(feed_stream(spark, feed_path, files_per_batch, file_name), subs,
-                          duplicate_window)
+    alerts = alert_stream(feed_stream(spark, feed_path, files_per_batch, file_name), subs)
     writer = (alerts.select(*ALERT_COLUMNS).writeStream.format("parquet")
               .option("path", sink_path).option("checkpointLocation", f"{checkpoint}/alerts")
               .outputMode("append"))
@@ -124,12 +116,10 @@ def _upsert_counts(spark: SparkSession, table_path: str):
 
 def start_failure_counts(spark: SparkSession, feed_path: str, subscriptions: DataFrame,
                          table_path: str, checkpoint: str, files_per_batch: int | None = None,
-                         duplicate_window: str = "1 day", available_now: bool = True,
-                         file_name: str | None = None):
+                         available_now: bool = True, file_name: str | None = None):
     """Keep failed-run counts per subscribed flow in a table updated in place."""
     subs = fixed_subscriptions(spark, checkpoint, subscriptions)
-    alerts = alert_stream(feed_stream(spark, feed_path, files_per_batch, file_name), subs,
-                          duplicate_window)
+    alerts = alert_stream(feed_stream(spark, feed_path, files_per_batch, file_name), subs)
     counts = alerts.groupBy("instance_id", "dataflow_id").agg(
         F.count(F.lit(1)).alias("failures"), F.max("lastUpdated").alias("last_failure"))
     writer = (counts.writeStream.outputMode("update")
@@ -145,7 +135,7 @@ def start_failure_counts(spark: SparkSession, feed_path: str, subscriptions: Dat
 def run_failure_alerts_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream the whole run feed of a snapshot through the alert job and read the sink."""
     work = scratch_folder(spark, "failure-alerts")
-    feed, file_name = snapshot_feed(root)
+    feed, file_name = snapshot_feed(spark, root)
     query = start_failure_alerts(spark, feed, subscriptions_of(Snapshot(spark, root)),
                                  f"{work}/alerts", f"{work}/checkpoint", file_name=file_name)
     query.awaitTermination()
@@ -154,7 +144,7 @@ def run_failure_alerts_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def run_failure_counts_stream(spark: SparkSession, root: str) -> DataFrame:
     work = scratch_folder(spark, "failure-counts")
-    feed, file_name = snapshot_feed(root)
+    feed, file_name = snapshot_feed(spark, root)
     query = start_failure_counts(spark, feed, subscriptions_of(Snapshot(spark, root)),
                                  f"{work}/counts", f"{work}/checkpoint", file_name=file_name)
     query.awaitTermination()

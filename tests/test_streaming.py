@@ -76,20 +76,31 @@ def test_rerun_on_the_same_feed_adds_nothing(spark, medium, feed_files):
     assert alerts.count() == R.run_failure_alerts(spark, medium).count()
 
 
-def test_late_and_repeated_runs(spark, small):
-    # Runs below are made up for the test: run 2 arrives twice, run 3 days after it ended.
+def test_late_and_repeated_runs(spark):
+    # Runs made up for the test, one file each: run 1 comes again three days later, run 4 comes
+    # from four days before the file read ahead of it, and run 2 comes again after a restart.
     schema = "execution_id long, instance_id string, dataflow_id long, state string, " \
              "failed boolean, lastUpdated long, received_at timestamp"
-    rows = [(1, "i", 5, "FAILED", True, 1_000, "2024-01-01 00:00:00"),
-            (2, "i", 5, "FAILED", True, 2_000, "2024-01-01 00:01:00"),
-            (2, "i", 5, "FAILED", True, 2_000, "2024-01-01 00:02:00"),
-            (3, "i", 5, "failed", True, 3_000, "2024-01-05 00:00:00"),
-            (4, "i", 5, "SUCCESS", None, 4_000, "2024-01-05 00:01:00"),
-            (5, "i", 6, "FAILED", True, 5_000, "2024-01-05 00:02:00")]
-    feed = spark.createDataFrame(rows, schema.replace("timestamp", "string")).withColumn(
-        "received_at", F.to_timestamp("received_at"))
+    arrivals = [(1, 1), (2, 2), (1, 4), (3, 9), (4, 5), (2, 9)]
+    work = tempfile.mkdtemp(prefix="stream-")
+    feed = f"{work}/feed"
+    os.makedirs(feed)
+    files = []
+    for i, (run, day) in enumerate(arrivals):
+        row = spark.createDataFrame([(run, "i", 5, "FAILED", True, 1_000 * run)],
+                                    schema.rsplit(",", 1)[0])
+        row.withColumn("received_at", F.make_timestamp(*map(F.lit, (2024, 1, day, 0, 0, 0)))
+                       ).coalesce(1).write.parquet(f"{work}/part-{i}")
+        files += [f"{work}/part-{i}/{f}" for f in os.listdir(f"{work}/part-{i}")
+                  if f.endswith(".parquet")]
     subs = spark.createDataFrame([("i", 5, "flow")], AL.SUBSCRIPTION_SCHEMA)
-    got = R.failure_alerts(feed, subs).orderBy("execution_id").collect()
-    assert [r.execution_id for r in got] == [1, 2, 3]
-    counts = R.failure_counts(R.failure_alerts(feed, subs)).collect()
-    assert [(r.dataflow_id, r.failures) for r in counts] == [(5, 3)]
+    for known in (files[:5], files):
+        _deliver(known, feed)
+        for start, name in ((AL.start_failure_alerts, "alerts"), (AL.start_failure_counts, "counts")):
+            start(spark, feed, subs, f"{work}/{name}", f"{work}/{name}-ckpt",
+                  files_per_batch=1).awaitTermination()
+    streamed = spark.read.schema(AL.ALERT_SCHEMA).parquet(f"{work}/alerts")
+    batch = R.failure_alerts(spark.read.schema(schema).parquet(feed), subs)
+    assert sorted(r.execution_id for r in streamed.collect()) == [1, 2, 3, 4]
+    assert rows_of_spark(streamed) == rows_of_spark(batch)
+    assert rows_of_spark(AL.read_counts(spark, f"{work}/counts")) == rows_of_spark(R.failure_counts(batch))
