@@ -4,12 +4,13 @@ import os
 import tempfile
 from datetime import datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetscope.reports import assets, domains, runs
 from fleetscope.reports.dataflows import latest_dataflows
 from fleetscope.schemas import DATAFLOWS, EXECUTIONS
-from fleetscope.sources.files import CSV_READ_OPTIONS, combine_csv_reports, scan_csv, scan_templates, write_documents, write_report, write_split
+from fleetscope.sources.files import CSV_READ_OPTIONS, combine_csv_reports, scan_csv, scan_listing, scan_templates, write_documents, write_report, write_split
 from fleetscope.sources.snapshot import Snapshot
 from fleetscope.sources.tables import merge_into, replace_run
 from fleetscope.plans.templates import run_plan_dataflow_copies
@@ -41,26 +42,30 @@ def test_header_mismatch_aligns_by_name(spark):
     assert rows == sorted([("1", "2", None), ("1", None, "2"), ("2", "1", None)], key=repr)
 
 
-def test_many_report_files_grouped_by_header_in_one_job(spark, monkeypatch):
-    import fleetscope.sources.files as files_module
-
+@pytest.mark.parametrize("count", [2, 20])
+def test_report_files_align_by_name_however_many(spark, count):
+    # Made-up files: a blank first line, a blank in the name, and columns in either order.
     root = _folder()
-    specs = [("one", "x long, y long", (1, 2)), ("two", "y long, x long", (1, 2)),
-             ("three", "x long, z long", (1, 2)), ("with space", "z long, x long", (5, 6))]
-    for name, cols, row in specs:
-        write_report(spark.createDataFrame([row], cols), f"{root}/{name}")
-    paths = [f"{root}/{n}/{f}" for n, _, _ in specs
-             for f in os.listdir(f"{root}/{n}") if f.endswith(".csv")]
-    per_file = files_module.csv_header_groups(spark, paths)
-    monkeypatch.setattr(files_module, "MANY_FILES", 0)
-    one_job = files_module.csv_header_groups(spark, paths)
-    # The one-job form names files by their full URI.
-    assert ({h: sorted(f) for h, f in per_file.items()}
-            == {h: sorted(f.removeprefix("file:") for f in fs) for h, fs in one_job.items()})
-    got = combine_csv_reports(spark, paths)
-    rows = sorted((tuple(r[c] for c in ("x", "y", "z")) for r in got.collect()), key=repr)
-    assert rows == sorted([("1", "2", None), ("2", "1", None), ("1", None, "2"), ("6", None, "5")],
-                          key=repr)
+    os.makedirs(f"{root}/in")
+    paths = [f"{root}/in/report {i}.csv" for i in range(count)]
+    for i, path in enumerate(paths):
+        with open(path, "w") as out:
+            out.write("\nx,y\n1,2\n" if i % 2 else "\ny,x\n2,1\n")
+    got = combine_csv_reports(spark, paths).select("x", "y").collect()
+    assert [tuple(r) for r in got] == [("1", "2")] * count
+
+
+@pytest.mark.parametrize("page", ['{"users": [{"id": 1}', '{\n  "users": [\n    {"id": 1}\n  ]\n}'])
+def test_damaged_listing_page_stops_the_job(spark, page):
+    # Made-up pages: one cut short, one spread over lines but read line by line.
+    root = _folder()
+    os.makedirs(f"{root}/users/instance_id=a")
+    with open(f"{root}/users/instance_id=a/page.json", "w") as out:
+        out.write(page)
+    with pytest.raises(Exception, match="MALFORMED|FAILFAST"):
+        scan_listing(spark, root, "users").collect()
+    if page.endswith("}") and "\n" in page:
+        assert [r["id"] for r in scan_listing(spark, root, "users", multi_line=True).collect()] == [1]
 
 
 def test_split_writes_one_folder_per_region(spark, medium):
