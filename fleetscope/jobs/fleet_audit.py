@@ -1,6 +1,6 @@
 """Run every audit report for one as-of time over a snapshot and write each table.
 
-    python -m fleetscope.jobs.fleet_audit SNAPSHOT_FOLDER OUTPUT_FOLDER [--as-of ISO-TIME]
+    python -m fleetscope.jobs.fleet_audit SNAPSHOT_FOLDER OUTPUT_FOLDER --as-of ISO-TIME
 
 Reports are CSV with a header, replacing earlier output; the warehouse totals are also
 merged into an accumulated history, and rows of unusable instances are copied to a
@@ -56,7 +56,7 @@ def audit_reports(snap: Snapshot, as_of: datetime | str | None = None,
         "top_domains_by_region": domains.top_domains_by_region(regional),
         "unmigrated_hosts": assets.unmigrated_hosts(snap.instances),
         "failure_subscriptions": plan_failure_subscriptions(snap.dataflows, u),
-        "instance_asset_summary": assets.instance_asset_summary(snap),
+        "instance_asset_summary": assets.instance_asset_summary(snap, as_of),
     }
 
 
@@ -93,7 +93,9 @@ def run_audit(spark: SparkSession, snapshot: str, output: str,
             done.result()
     written = list(reports)
     stamp = as_datetime(as_of)
-    counts = [spark.read.options(**CSV_READ_OPTIONS).csv(f"{output}/{name}")
+    # a declared schema, as an empty report can be a folder without files
+    text = {name: ", ".join(f"`{c}` string" for c in reports[name].columns) for name in written}
+    counts = [spark.read.options(**CSV_READ_OPTIONS).schema(text[name]).csv(f"{output}/{name}")
               .agg(F.count(F.lit(1)).alias("rows"))
               .select(F.lit(name).alias("report"), "rows") for name in written]
     summary = counts[0]
@@ -114,7 +116,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("snapshot")
     parser.add_argument("output")
-    parser.add_argument("--as-of", default=None)
+    parser.add_argument("--as-of", required=True)
     args = parser.parse_args(argv)
     spark = build_session()
     run_audit(spark, args.snapshot, args.output, args.as_of).show(truncate=False)

@@ -419,7 +419,7 @@ def run_quarantine_unusable_rows(spark: SparkSession, root: str) -> DataFrame:
     return quarantine_counts({t: s.table(t) for t in QUARANTINED_TABLES}, s.instances)
 
 
-def instance_asset_summary(snap: Snapshot) -> DataFrame:
+def instance_asset_summary(snap: Snapshot, as_of: datetime | str | None = None) -> DataFrame:
     """One overview row per usable instance: dataset, flow, card, user and policy counts."""
     from fleetscope.functions.columns import visible
     from fleetscope.operators.relational import count_per_instance
@@ -433,7 +433,7 @@ def instance_asset_summary(snap: Snapshot) -> DataFrame:
         count_per_instance(external_datasets(datasets, usable), usable, "external_datasets"),
         count_per_instance(snap.dataflows.select("instance_id", "databaseId").distinct(), usable,
                            "dataflows"),
-        count_per_instance(stale_dataflows(snap.dataflows, snap.dataflow_details, usable), usable,
+        count_per_instance(stale_dataflows(snap.dataflows, snap.dataflow_details, usable, as_of), usable,
                            "stale_dataflows"),
         count_per_instance(snap.cards, usable, "cards"),
         count_per_instance(snap.users, usable, "visible_users", visible()),
