@@ -43,9 +43,14 @@ class Suffixes(NamedTuple):
     data: np.ndarray          # its bytes
     bounds: np.ndarray        # where each row starts, and the end
     starts: np.ndarray        # where each suffix starts
-    anchors: np.ndarray       # the anchor of each suffix
+    runs: np.ndarray          # the first suffix of each run with one anchor, and the end
+    anchors: np.ndarray       # the anchor of each run
     looped: np.ndarray        # anchors that come again so soon that a run can repeat within itself
 
+    def whose(self, chosen: np.ndarray) -> np.ndarray:
+        """Which suffixes belong to the chosen runs."""
+        return np.repeat(chosen, np.diff(self.runs))
+
 
 def _sliding(best: np.ufunc, values: np.ndarray, width: int, filler: int) -> np.ndarray:
     """The best value of every `width` neighbours, from running bests of whole blocks."""
@@ -66,7 +71,7 @@ def suffixes(texts: pa.Array, length: int) -> Iterator[Suffixes]:
         part, bounds = data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
         starts = np.flatnonzero(window_rows(bounds, length))
         if not len(starts):
-            yield Suffixes(first, part, bounds, starts, nothing, nothing)
+            yield Suffixes(first, part, bounds, starts, np.zeros(1, dtype=np.int64), nothing, nothing)
             continue
         hashes = window_hashes(byte_values(part), short)
         least = _sliding(np.minimum, hashes, width, np.iinfo(np.uint64).max)
@@ -75,7 +80,10 @@ def suffixes(texts: pa.Array, length: int) -> Iterator[Suffixes]:
         order = np.lexsort((chosen, hashes[chosen]))
         place, value = chosen[order], hashes[chosen[order]]
         soon = (value[1:] == value[:-1]) & (np.diff(place) <= width)
-        yield Suffixes(first, part, bounds, starts, least[starts], np.unique(value[1:][soon]))
+        anchors = least[starts]
+        runs = np.flatnonzero((np.diff(starts) > 1) | (anchors[1:] != anchors[:-1])) + 1
+        runs = np.concatenate([[0], runs, [len(starts)]])
+        yield Suffixes(first, part, bounds, starts, runs, anchors[runs[:-1]], np.unique(value[1:][soon]))
 
 
 def _is_in(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -85,6 +93,11 @@ def _is_in(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return wanted[np.minimum(np.searchsorted(wanted, values), len(wanted) - 1)] == values
 
 
+def _common(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The distinct values that are in the sorted array `wanted`."""
+    return np.unique(values[_is_in(values, wanted)])
+
+
 def _joined(arrays: list[np.ndarray]) -> np.ndarray:
     return np.concatenate(arrays) if arrays else np.zeros(0, dtype=np.uint64)
 
@@ -121,10 +134,8 @@ def _ask_anchors(parts: int, length: int) -> Callable[[pa.Table], pa.Table]:
         anchors, runs = [], []
         for s in suffixes(chunk["text"], length):
             if len(s.starts):
-                new = np.flatnonzero((np.diff(s.starts) > 1) | (s.anchors[1:] != s.anchors[:-1])) + 1
-                begin, end = np.concatenate([[0], new]), np.concatenate([new, [len(s.starts)]]) - 1
-                anchors.append(s.anchors[begin])
-                runs.append(span_hashes(byte_values(s.data), s.starts[begin], s.starts[end] + length))
+                anchors.append(s.anchors)
+                runs.append(span_hashes(byte_values(s.data), s.starts[s.runs[:-1]], s.starts[s.runs[1:] - 1] + length))
         anchors, runs = _joined(anchors), _joined(runs)
         order = np.lexsort((runs, anchors))
         anchors, runs = anchors[order], runs[order]
@@ -145,7 +156,7 @@ def _find_anchors(asked: pa.Table) -> pa.Table:
     again = anchors[1:] == anchors[:-1]
     different = np.unique(anchors[1:][again & (runs[1:] != runs[:-1])])
     equal = np.setdiff1d(anchors[1:][again], different)
-    return _answers([(chunk, kind, np.intersect1d(values, known)) for chunk, values in zip(asked["chunk"].to_pylist(), own)
+    return _answers([(chunk, kind, _common(values, known)) for chunk, values in zip(asked["chunk"].to_pylist(), own)
                      for kind, known in (("equal", equal), ("different", different))])
 
 
@@ -155,7 +166,7 @@ def _ask_suffixes(parts: int, length: int) -> Callable[[pa.Table, pa.Table], pa.
             return _asked(parts, found, _joined([]))
         different, prints = _answered(found, "different"), []
         for s in suffixes(chunk["text"], length):
-            open_ = s.starts[_is_in(s.anchors, different) | _is_in(s.anchors, s.looped)]
+            open_ = s.starts[s.whose(_is_in(s.anchors, different) | _is_in(s.anchors, s.looped))]
             if len(open_):
                 prints.append(span_hashes(byte_values(s.data), open_, open_ + length))
         values, counts = np.unique(_joined(prints), return_counts=True)
@@ -168,17 +179,18 @@ def _find_intervals(asked: pa.Table) -> pa.Table:
     own = _arrays(asked["hashes"])
     ordered = np.sort(_joined(own))
     repeated = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
-    return _answers([(chunk, "repeated", np.intersect1d(values, repeated)) for chunk, values in zip(asked["chunk"].to_pylist(), own)])
+    return _answers([(chunk, "repeated", _common(values, repeated)) for chunk, values in zip(asked["chunk"].to_pylist(), own)])
 
 
 def _remove(length: int, with_text: bool) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def remove(chunk: pa.Table, found: pa.Table) -> pa.Table:
-        equal, repeated = _answered(found, "equal"), _answered(found, "repeated")
+        equal, different, repeated = (_answered(found, kind) for kind in ("equal", "different", "repeated"))
         sizes, removed, counts, digests, spans, kept = [], [], [], [], [], []
         for s in suffixes(chunk["text"], length):
-            again = _is_in(s.anchors, equal)
-            if len(s.starts) and len(repeated):
-                rest = np.flatnonzero(~again)
+            known = _is_in(s.anchors, equal)
+            again = s.whose(known)
+            rest = np.flatnonzero(s.whose(~known & (_is_in(s.anchors, different) | _is_in(s.anchors, s.looped))))
+            if len(rest):
                 again[rest] = _is_in(span_hashes(byte_values(s.data), s.starts[rest], s.starts[rest] + length), repeated)
             edges = np.zeros(len(s.data) + 1, dtype=np.int32)
             edges[s.starts[again]] += 1
@@ -219,8 +231,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                     .groupBy("part").applyInArrow(_find_anchors, ANSWERS), "anchors")
     intervals = (texts.cogroup(anchors.where("kind = 'different'").groupBy("chunk")).applyInArrow(_ask_suffixes(parts, length), ASKED)
                  .groupBy("part").applyInArrow(_find_intervals, ANSWERS))
-    told = anchors.where("kind = 'equal'").unionByName(intervals)
-    return texts.cogroup(told.groupBy("chunk")).applyInArrow(_remove(length, with_text), RESULT)
+    return texts.cogroup(anchors.unionByName(intervals).groupBy("chunk")).applyInArrow(_remove(length, with_text), RESULT)
 
 
 def run_repeat_removal(spark: SparkSession, folder: str) -> DataFrame:
