@@ -18,6 +18,8 @@ WEIGHTS = (5.0, 2.0, 1.0)
 BLOCK_WORDS = 32
 SHARD_ROWS = 256
 MAX_REPEATS = 3
+ONE_COPY = 2 ** 20   # shares of a copy are whole numbers, whose sums do not depend on their order
+CARRY_ROWS = 2048    # documents in a part of a source's running share
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS,
@@ -122,13 +124,46 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             .select("doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken")))
 
 
-def take_mix(docs: DataFrame, **options) -> DataFrame:
-    """The mixed rows themselves: each document as often as the mix takes it, to the nearest whole."""
-    mix = mix_sources(docs, **options)
-    copies = mix.where("taken > 0").select(
-        F.col("doc_id").alias("_id"), F.round(F.col("taken") / F.col("size")).cast("int").alias("_copies")).where("_copies > 0")
-    copies = copies.groupBy("_id").agg(F.max("_copies").alias("_copies"))
-    return (docs.join(copies, F.col(options.get("id_col", "doc_id")) == F.col("_id")).drop("_id")
+def whole_copies(mix: DataFrame, seed: int = 7) -> DataFrame:
+    """How often each `doc_id` and `source` of a mix is given as a whole: `copies`, where above 0.
+
+    What rounding leaves over is carried along the source, from short to long documents.  A
+    source so gets its number of copies to the nearest one below or above, and short
+    documents make up for short ones, which keeps its words near the target too.
+    """
+    shares = saved(mix.groupBy("doc_id", "source").agg(F.sum("taken").alias("taken"), F.sum("size").alias("size"))
+                   .where("taken > 0")
+                   .select("doc_id", "source", "size", F.floor(F.log2("size")).alias("length"),
+                           F.round(F.col("taken") * ONE_COPY / F.col("size")).cast("long").alias("share")), "mix-shares")
+    parts = max(1, -(-shares.count() // CARRY_ROWS))
+    shares = shares.withColumn("part", F.pmod(F.xxhash64(F.lit(seed + 3), "doc_id"), F.lit(parts)))
+
+    # The running share of a source starts at a seeded fraction, so no document is favoured.
+    earlier = Window.partitionBy("source").orderBy("length", "part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (shares.groupBy("source", "length", "part").agg(F.sum("share").alias("part_share"))
+              .select(F.col("source").alias("_source"), F.col("length").alias("_length"), F.col("part").alias("_part"),
+                      (F.coalesce(F.sum("part_share").over(earlier), F.lit(0))
+                       + F.pmod(F.xxhash64(F.lit(seed + 4), "source"), F.lit(ONE_COPY))).alias("start")))
+    within = (Window.partitionBy("source", "length", "part").orderBy("size", F.xxhash64(F.lit(seed + 3), "doc_id"), "doc_id")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    reached = F.col("start") + F.col("upto")
+    whole = lambda share: F.floor(share / ONE_COPY)
+    return (shares.withColumn("upto", F.sum("share").over(within))
+            .join(starts, F.col("source").eqNullSafe(F.col("_source")) & (F.col("length") == F.col("_length"))
+                  & (F.col("part") == F.col("_part")))
+            .select("doc_id", "source", (whole(reached) - whole(reached - F.col("share"))).cast("int").alias("copies"))
+            .where("copies > 0"))
+
+
+def take_mix(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", seed: int = 7, **options) -> DataFrame:
+    """The mixed rows themselves: each document as often as the mix takes it, in whole copies.
+
+    Rows of a source that share an id, or have none, are given equally often.
+    """
+    copies = whole_copies(mix_sources(docs, id_col=id_col, source_col=source_col, seed=seed, **options), seed).select(
+        F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("copies").alias("_copies"))
+    return (docs.join(copies, F.col(id_col).eqNullSafe(F.col("_id")) & F.col(source_col).eqNullSafe(F.col("_source")))
+            .drop("_id", "_source")
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).drop("_copy", "_copies"))
 
 

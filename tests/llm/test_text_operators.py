@@ -90,6 +90,26 @@ def test_mix(docs, rows, nothing):
     assert source_mix.mix_sources(nothing).count() == 0
 
 
+def test_mix_of_many_small_sources(spark):
+    pick = random.Random(3)
+    # made-up texts: 300 sources, so that a shard holds one document of a source or none
+    texts = [(i, " ".join(["w"] * pick.randint(20, 400)), f"site{i % 300:03}") for i in range(9000)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, source string")
+    target = {r["source"]: r["target"] for r in source_mix.mix_sources(docs).collect()}
+    given = dict.fromkeys(target, 0)
+    for r in source_mix.take_mix(docs).collect():
+        given[r["source"]] += len(r["text"].split())
+    for place in range(3):
+        alike = sorted(target)[place::3]
+        assert sum(given[s] for s in alike) == pytest.approx(sum(target[s] for s in alike), rel=0.03)
+    assert all(abs(given[s] - target[s]) <= 800 for s in target)
+
+
+def test_mix_gives_rows_without_an_id(spark):
+    docs = spark.createDataFrame([(None, "a b " * 32, None), (1, "c d " * 32, None)], "doc_id long, text string, source string")
+    assert source_mix.take_mix(docs).count() == 2
+
+
 def test_packing(docs, rows, nothing):
     got = packing.pack_documents(docs, capacity=512).collect()
     placed, filled = {}, {}
