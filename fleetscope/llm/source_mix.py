@@ -42,7 +42,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS,
             .withColumn("level", (F.sum("source_size").over(everything) - F.coalesce(F.sum("ceiling").over(earlier), F.lit(0.0)))
                         / (F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(earlier), F.lit(0.0))))
             # the first source below its ceiling fixes the level for all that follow
-            .withColumn("level", F.min(F.when(F.col("level") <= F.col("ratio"), F.struct("ratio", "source", "level")))
+            .withColumn("level", F.min(F.when(F.col("level") <= F.col("ratio"), F.struct("ratio", F.col("source").isNull(), "source", "level")))
                         .over(everything)["level"])
             .withColumn("target", F.least("ceiling", F.coalesce(F.col("level") * F.col("weight"), F.col("ceiling"))))
             .select("source", "source_size", "target"))
@@ -96,16 +96,18 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     sources = cells.groupBy("source").agg(F.sum("cell_size").alias("source_size"))
     quotas = apportion(source_targets(sources, weights, max_repeats), block_words)
 
-    # A source's blocks follow its words over the shards; rounding the running share keeps the sum exact.
+    # A source's blocks follow its words over the shards.  What a shard has no room for goes to
+    # later ones: the source has given all that is due, or all that fits since it last had.
+    # Rounding the running share up leaves nothing over at the last shard.
     along = Window.partitionBy("source").orderBy("shard")
-    reached = F.sum("cell_size").over(along)
-    cut = lambda upto: F.floor(F.col("blocks") * upto / F.greatest("source_size", F.lit(1)) + 0.5)
+    due = F.ceil(F.col("blocks") * F.col("reached") / F.greatest("source_size", F.lit(1))) * block_words
+    room = F.col("reached") * max_repeats
     quota = (cells.select(F.col("source").alias("_source"), "shard", "cell_size")
              .join(quotas, F.col("_source").eqNullSafe(F.col("source"))).drop("_source")
-             .withColumn("reached", reached)
-             .withColumn("quota", cut(F.col("reached")) - cut(F.col("reached") - F.col("cell_size")))
+             .withColumn("reached", F.sum("cell_size").over(along))
+             .withColumn("given", room + F.least(F.min(due - room).over(along), F.lit(0)))
              .select(F.col("source").alias("_source"), F.col("shard").alias("_shard"), "cell_size", "source_size", "target",
-                     F.least(F.col("quota") * block_words, F.col("cell_size") * max_repeats).alias("take")))
+                     (F.col("given") - F.coalesce(F.lag("given").over(along), F.lit(0))).alias("take")))
 
     # The documents of a shard and source lie on a ring in seeded order; the quota starts at
     # a seeded block and may go round up to `max_repeats` times.

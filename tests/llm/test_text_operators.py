@@ -105,6 +105,20 @@ def test_mix_of_many_small_sources(spark):
     assert all(abs(given[s] - target[s]) <= 800 for s in target)
 
 
+def test_mix_of_a_rare_source_of_short_texts(spark):
+    # made-up texts: 60 of three words, spread thinly over the shards of a large source
+    docs = spark.createDataFrame([(i, "a b c" if i % 200 == 0 else "w " * 50, "rare" if i % 200 == 0 else "usual") for i in range(12000)],
+                                 "doc_id long, text string, source string")
+    for weights in [(1.0,), (1.0, 5000.0)]:
+        rare = [r for r in source_mix.mix_sources(docs, weights=weights).collect() if r["source"] == "rare"]
+        assert abs(sum(r["taken"] for r in rare) - rare[0]["target"]) <= 16 and all(r["taken"] <= 9 for r in rare)
+
+
+def test_mix_targets_of_equal_sources_without_a_name(spark):
+    sizes = spark.createDataFrame([("a", 80), (None, 80)], "source string, source_size long")
+    assert [r["target"] for r in source_mix.source_targets(sizes, weights=(1.0,)).collect()] == [80.0, 80.0]
+
+
 def test_mix_gives_rows_without_an_id(spark):
     docs = spark.createDataFrame([(None, "a b " * 32, None), (1, "c d " * 32, None)], "doc_id long, text string, source string")
     assert source_mix.take_mix(docs).count() == 2
