@@ -2,12 +2,14 @@
 
 Two small collections of bands are computed for each text.  The keys of the hash tables are
 all pairs of a band from the first and a band from the second collection, so 64 tables need
-16 bands.  Texts that meet in a table are compared on their full shingle sets.
+16 bands; a lower threshold takes more.  Texts that meet in a table are compared on their
+full shingle sets.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +22,24 @@ from fleetscope.operators.relational import broadcast_if_small
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 85
-BANDS = 8            # in each of the two collections
 BAND_HASHES = 2      # minimum hashes in each band
+MISSED = 1e-4        # chance that two texts just at the threshold meet in no table
+SKETCH_BITS = 256
+SKETCH_DEVIATIONS = 4.5
 
-_SEEDS = mixed(np.arange(1, 2 * BANDS * BAND_HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 _NO_WORDS = "no words"
 
-# Similar texts differ in at most this many of 256 sketch bits, 4.5 deviations above the mean.
-_MOST_DIFFERENT_BITS = 38
+
+def bands_needed(similar_percent: int) -> int:
+    """Bands in each of the two collections, so that similar texts share one of either."""
+    unequal = 1 - (similar_percent / 100) ** BAND_HASHES
+    return max(1, math.ceil(math.log(MISSED / 2) / math.log(unequal))) if unequal else 1
+
+
+def most_different_bits(similar_percent: int) -> int:
+    """Sketch bits in which similar texts differ at most: some deviations above the mean."""
+    chance = (1 - similar_percent / 100) / 2
+    return int(SKETCH_BITS * chance + SKETCH_DEVIATIONS * math.sqrt(SKETCH_BITS * chance * (1 - chance)))
 
 
 def shingles(texts: pa.Array, length: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
@@ -54,51 +66,60 @@ def sketch_bits(found: np.ndarray) -> list[int]:
     return np.packbits(bits).view(np.int64).tolist()
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sizes, digests, bands, bits = [], [], [], []
-        for found in shingles(batch["text"]):
-            sizes.append(len(found))
-            if not len(found):
-                digests.append(_NO_WORDS)
-                bands.append(None)
-                bits.append(None)
-                continue
-            digests.append(f"{len(found)}-{int(found.sum(dtype=np.uint64)):x}-{int(mixed(found).sum(dtype=np.uint64)):x}")
-            # a product with an odd number orders the set anew for each seed
-            low = np.array([(found * seed).min() for seed in _SEEDS])
-            pair = low.reshape(-1, BAND_HASHES)
-            bands.append(mixed(pair[:, 0] * np.uint64(3) + mixed(pair[:, 1])).view(np.int64).tolist())
-            bits.append(sketch_bits(found))
-        yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.string()), pa.array(bands, pa.list_(pa.int64())),
-             pa.array(bits, pa.list_(pa.int64()))],
-            names=["doc_id", "n_shingles", "set_id", "bands", "bits"])
-
-
-def table_keys(bands: Column) -> Column:
+def _sketcher(n_bands: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Makes the sketches of texts, with `n_bands` bands in each of the two collections."""
+    seeds = mixed(np.arange(1, 2 * n_bands * BAND_HASHES + 1, dtype=np.uint64)) | np.uint64(1)
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, digests, bands, bits = [], [], [], []
+            for found in shingles(batch["text"]):
+                sizes.append(len(found))
+                if not len(found):
+                    digests.append(_NO_WORDS)
+                    bands.append(None)
+                    bits.append(None)
+                    continue
+                digests.append(f"{len(found)}-{int(found.sum(dtype=np.uint64)):x}-{int(mixed(found).sum(dtype=np.uint64)):x}")
+                # a product with an odd number orders the set anew for each seed
+                low = np.array([(found * seed).min() for seed in seeds])
+                pair = low.reshape(-1, BAND_HASHES)
+                bands.append(mixed(pair[:, 0] * np.uint64(3) + mixed(pair[:, 1])).view(np.int64).tolist())
+                bits.append(sketch_bits(found))
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.string()), pa.array(bands, pa.list_(pa.int64())),
+                 pa.array(bits, pa.list_(pa.int64()))],
+                names=["doc_id", "n_shingles", "set_id", "bands", "bits"])
+
+    return sketch
+
+
+def table_keys(bands: Column, n_bands: int) -> Column:
     """The key of a text in each table: one band of either collection, and their places."""
-    return F.flatten(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.transform(
-        F.sequence(F.lit(BANDS), F.lit(2 * BANDS - 1)),
+    return F.flatten(F.transform(F.sequence(F.lit(0), F.lit(n_bands - 1)), lambda i: F.transform(
+        F.sequence(F.lit(n_bands), F.lit(2 * n_bands - 1)),
         lambda j: F.xxhash64(i, j, F.get(bands, i), F.get(bands, j)))))
 
 
-def _similar(left: pa.Array, right: pa.Array) -> pa.Array:
-    """Whether two texts share enough of their shingles."""
-    out = []
-    for a, b in zip(shingles(left), shingles(right)):
-        common = len(np.intersect1d(a, b, assume_unique=True))
-        out.append(100 * common >= SIMILAR_PERCENT * (len(a) + len(b) - common))
-    return pa.array(out, pa.bool_())
+def _similarity_test(similar_percent: int) -> Callable[[pa.Array, pa.Array], pa.Array]:
+    def similar(left: pa.Array, right: pa.Array) -> pa.Array:
+        """Whether two texts share enough of their shingles."""
+        out = []
+        for a, b in zip(shingles(left), shingles(right)):
+            common = len(np.intersect1d(a, b, assume_unique=True))
+            out.append(100 * common >= similar_percent * (len(a) + len(b) - common))
+        return pa.array(out, pa.bool_())
+
+    return similar
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, texts: DataFrame, similar_percent: int) -> DataFrame:
     """The pairs `a`, `b` whose full shingle sets are similar enough, saved."""
     pairs = saved(pairs, "pairs")
     named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     texts = saved(texts.join(broadcast_if_small(named, max_rows=1_000_000), "doc_id", "left_semi")
                   .dropDuplicates(["doc_id"]), "pair-texts")
-    similar = F.arrow_udf(_similar, "boolean")
+    similar = F.arrow_udf(_similarity_test(similar_percent), "boolean")
     return saved(pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
                  .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
                  .where(similar("text_a", "text_b")).select("a", "b"), "confirmed")
@@ -123,23 +144,25 @@ def components(links: DataFrame) -> DataFrame:
             return labels.withColumnRenamed("label", "component")
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                    similar_percent: int = SIMILAR_PERCENT) -> DataFrame:
     """The group of every row: `doc_id`, `n_shingles`, `component_id` and `kept`.
 
-    Texts are linked when they share at least 85 % of all their 5-word shingles; a group is
-    everything that links reach, named by its smallest id, which is kept.  Texts without words,
+    Texts are linked when they share at least `similar_percent` of all their 5-word shingles;
+    a group is everything that links reach, named by its smallest id, which is kept.  Texts without words,
     or null, are linked with nothing.  Rows that repeat an id belong together.  Rows with a null
     id are linked with nothing and kept.  An empty table gives an empty result.
     """
+    n_bands = bands_needed(similar_percent)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    sketches = saved(texts.mapInArrow(_sketch, "doc_id long, n_shingles long, set_id string, bands array<long>, bits array<long>"), "sketches")
+    sketches = saved(texts.mapInArrow(_sketcher(n_bands), "doc_id long, n_shingles long, set_id string, bands array<long>, bits array<long>"), "sketches")
 
     # Texts with equal sets are one group from the start; only the first of them goes on.
     sets = sketches.where("n_shingles > 0 and doc_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("leader"), F.min_by("bands", "doc_id").alias("bands"),
         F.min_by("bits", "doc_id").alias("bits"), F.first("n_shingles").alias("size"))
     leaders = saved(sets, "leaders")
-    entries = leaders.select(F.col("leader").alias("id"), "size", "bits", F.explode(table_keys(F.col("bands"))).alias("key"))
+    entries = leaders.select(F.col("leader").alias("id"), "size", "bits", F.explode(table_keys(F.col("bands"), n_bands)).alias("key"))
     shared = entries.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     met = saved(entries.join(shared, "key"), "met")
 
@@ -149,8 +172,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     centre = F.max(F.struct("popular", -F.col("id"), "size", "bits")).over(bucket)
     stars = _pairs(met.join(known, "id").withColumn("centre", centre)
              .select("id", "size", "bits", (-F.col("centre")["col2"]).alias("other"), F.col("centre")["size"].alias("other_size"),
-                           F.col("centre")["bits"].alias("other_bits")))
-    links = _confirmed(stars, texts)
+                           F.col("centre")["bits"].alias("other_bits")), similar_percent)
+    links = _confirmed(stars, texts, similar_percent)
     groups = components(links)
 
     # What is still apart in a bucket is compared directly.
@@ -160,7 +183,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     left, right = apart, apart.select("key", F.col("id").alias("other"), F.col("size").alias("other_size"), F.col("bits").alias("other_bits"),
                                      F.col("part").alias("other_part"))
     rest = left.join(right, "key").where("id < other and part <> other_part")
-    more = _confirmed(_pairs(rest), texts)
+    more = _confirmed(_pairs(rest, similar_percent), texts, similar_percent)
     if not more.isEmpty():
         groups = components(links.unionByName(more))
 
@@ -172,22 +195,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
-def _pairs(met: DataFrame) -> DataFrame:
+def _pairs(met: DataFrame, similar_percent: int) -> DataFrame:
     """Distinct pairs whose sizes and sketch bits do not rule out that they are similar.
 
     Every element that only one set has changes one bit at most, which bounds small sets exactly.
     """
     different = sum((F.bit_count(F.get("bits", F.lit(i)).bitwiseXOR(F.get("other_bits", F.lit(i)))) for i in range(4)), F.lit(0))
-    only_one = F.floor((100 - SIMILAR_PERCENT) * (F.col("size") + F.col("other_size")) / (100 + SIMILAR_PERCENT))
+    only_one = F.floor((100 - similar_percent) * (F.col("size") + F.col("other_size")) / (100 + similar_percent))
     return (met.where(F.col("id") != F.col("other"))
-            .where(100 * F.least("size", "other_size") >= SIMILAR_PERCENT * F.greatest("size", "other_size"))
-            .where(different <= F.least(F.lit(_MOST_DIFFERENT_BITS), only_one))
+            .where(100 * F.least("size", "other_size") >= similar_percent * F.greatest("size", "other_size"))
+            .where(different <= F.least(F.lit(most_different_bits(similar_percent)), only_one))
             .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                         similar_percent: int = SIMILAR_PERCENT) -> DataFrame:
     """One document of each group, with all its columns; rows that repeat its id stay with it."""
-    dropped = near_duplicates(docs, id_col, text_col).where("not kept").select(F.col("doc_id").alias("_dropped")).distinct()
+    dropped = near_duplicates(docs, id_col, text_col, similar_percent).where("not kept").select(F.col("doc_id").alias("_dropped")).distinct()
     return docs.join(dropped, docs[id_col] == dropped["_dropped"], "left_anti")
 
 

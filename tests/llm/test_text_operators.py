@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from fleetscope.llm import chat_format, exact_dedup, near_dedup, packing, passage_dedup, source_mix, toxicity, vector_search, warc
 
 SCHEMA = "doc_id long, text string, source string, size string, label string"
@@ -64,6 +65,14 @@ def test_near_copies(docs, rows, nothing):
     assert near_dedup.near_duplicates(nothing).count() == 0
 
 
+def test_near_copies_from_a_lower_threshold(spark):
+    # made-up text of 55 words; one changed word leaves 46 of 56 shingles in common, 82 %
+    base = [f"w{i}" for i in range(55)]
+    docs = spark.createDataFrame([(1, " ".join(base)), (2, " ".join(base[:27] + ["new"] + base[28:]))], "doc_id long, text string")
+    assert near_dedup.drop_near_duplicates(docs).count() == 2
+    assert [r["doc_id"] for r in corpus_pipeline.remove_near_copies(spark, docs, "").collect()] == [1]
+
+
 def test_passages(docs, rows, nothing):
     first, expected = {}, {}
     for i, text, *_ in rows:
