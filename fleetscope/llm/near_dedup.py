@@ -25,7 +25,7 @@ SIMILAR_PERCENT = 85
 BAND_HASHES = 2      # minimum hashes in each band
 MISSED = 1e-4        # chance that two texts just at the threshold meet in no table
 SKETCH_BITS = 256
-SKETCH_DEVIATIONS = 4.5
+SKETCH_DEVIATIONS = 5.5   # a few in a million pairs at the threshold go beyond
 
 _NO_WORDS = "no words"
 

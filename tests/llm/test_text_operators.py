@@ -1,6 +1,7 @@
 """The text operators against plain Python on small made-up rows, odd ones included."""
 
 import hashlib
+import math
 import random
 
 import pytest
@@ -73,6 +74,13 @@ def test_near_copies_from_a_lower_threshold(spark):
     assert [r["doc_id"] for r in corpus_pipeline.remove_near_copies(spark, docs, "").collect()] == [1]
 
 
+@pytest.mark.parametrize("percent", [80, 85, 95])
+def test_sketches_rule_out_hardly_any_similar_pair(percent):
+    limit, chance = near_dedup.most_different_bits(percent), (100 - percent) / 200
+    lost = sum(math.comb(256, n) * chance ** n * (1 - chance) ** (256 - n) for n in range(limit + 1, 257))
+    assert lost < 0.05 * near_dedup.MISSED
+
+
 def test_passages(docs, rows, nothing):
     first, expected = {}, {}
     for i, text, *_ in rows:
