@@ -76,6 +76,18 @@ def custom_dataflows(dataflows: DataFrame, usable: DataFrame,
             .select(*CUSTOM_FLOW_COLUMNS))
 
 
+def standard_flow_coverage(dataflows: DataFrame, usable: DataFrame,
+                           standard_names: Sequence[str] = STANDARD_FLOW_NAMES) -> DataFrame:
+    """Copies of each standard flow in each instance and their last run, also where there is none."""
+    current = latest_dataflows(dataflows.select("instance_id", "databaseId", "fetched_at", "name", "dataFlowType", "last_run_date"))
+    copies = (current.where(not_of_types("dataFlowType", ("REDSHIFT",)))
+              .groupBy("instance_id", normalized_flow_name("name").alias("standard_name"))
+              .agg(F.count(F.lit(1)).alias("flows"), F.max("last_run_date").alias("last_run")))
+    names = F.explode(F.array(*map(F.lit, standard_names))).alias("standard_name")
+    return usable.select("instance_id", names).join(copies, ["instance_id", "standard_name"], "left").select(
+        "instance_id", "standard_name", F.coalesce("flows", F.lit(0)).alias("flows"), from_epoch_millis("last_run").alias("last_run"))
+
+
 def dataflow_outputs(details: DataFrame) -> DataFrame:
     """Every output of every flow with its 0-based position."""
     return details.select("instance_id", "id", F.posexplode("outputs").alias("position", "o")).select(
@@ -134,6 +146,11 @@ def run_manual_dataflows(spark: SparkSession, root: str) -> DataFrame:
     return manual_dataflows(Snapshot(spark, root).dataflow_details)
 
 
+def run_standard_flow_coverage(spark: SparkSession, root: str) -> DataFrame:
+    s = Snapshot(spark, root)
+    return standard_flow_coverage(s.dataflows, s.usable_instances)
+
+
 def run_custom_dataflows(spark: SparkSession, root: str) -> DataFrame:
     s = Snapshot(spark, root)
     return custom_dataflows(s.dataflows, s.usable_instances)
@@ -234,3 +251,14 @@ def update_dataflow_state(spark: SparkSession, path: str, listing: DataFrame) ->
     from fleetscope.sources.tables import merge_into
 
     return merge_into(spark, path, listing, ["instance_id", "databaseId"], ["fetched_at"])
+
+STANDARD_FLOW_COVERAGE_SQL = r"""
+WITH latest AS (
+  SELECT *, regexp_replace(name, '^[0-9]*_*(Glue_)?(Glue)? *', '') AS short FROM dataflows
+  QUALIFY row_number() OVER (PARTITION BY instance_id, databaseId ORDER BY fetched_at DESC) = 1)
+SELECT i.instance_id, n.name AS standard_name, count(f.databaseId) AS flows, make_timestamp(max(f.last_run_date) * 1000) AS last_run
+FROM instances i
+CROSS JOIN (SELECT unnest(['Load Orders', 'Load Finance', 'Load Members', 'Member Sync', 'Daily Rollup', 'Load Tickets']) AS name) n
+LEFT JOIN latest f ON f.instance_id = i.instance_id AND f.short = n.name AND f.dataFlowType IS DISTINCT FROM 'REDSHIFT'
+WHERE i.fetch_ok GROUP BY ALL
+"""

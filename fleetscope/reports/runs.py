@@ -31,13 +31,13 @@ def merge_run_history(history: DataFrame | None, executions: DataFrame) -> DataF
     return deduplicated_executions(incoming)
 
 
-def _distinct_runs(executions: DataFrame, *columns: str) -> DataFrame:
+def distinct_runs(executions: DataFrame, *columns: str) -> DataFrame:
     """One record per run (its first arrival), keeping only the columns a report needs."""
     return deduplicated_executions(executions.select(*RUN_KEY, *columns, "received_at"))
 
 
 def dataflow_failure_rates(executions: DataFrame, dataflows: DataFrame) -> DataFrame:
-    runs = _distinct_runs(executions, "dataflow_id", "failed", "lastUpdated")
+    runs = distinct_runs(executions, "dataflow_id", "failed", "lastUpdated")
     stats = runs.groupBy("instance_id", "dataflow_id").agg(
         F.count(F.lit(1)).alias("runs"),
         F.count(F.when(F.col("failed"), 1)).alias("failed_runs"),
@@ -53,7 +53,7 @@ def dataflow_failure_rates(executions: DataFrame, dataflows: DataFrame) -> DataF
 
 def dataflow_last_runs(executions: DataFrame, dataflows: DataFrame) -> DataFrame:
     """Latest run per flow (greatest end time, then execution id) next to the listing's date."""
-    runs = _distinct_runs(executions, "dataflow_id", "state", "failed", "lastUpdated")
+    runs = distinct_runs(executions, "dataflow_id", "state", "failed", "lastUpdated")
     latest = runs.groupBy("instance_id", "dataflow_id").agg(
         F.max(F.struct("lastUpdated", "execution_id", "state", "failed")).alias("r"))
     flows = latest_dataflows(dataflows).select(
@@ -100,7 +100,7 @@ def failure_streaks(executions: DataFrame, chunk_ms: int = 86_400_000) -> DataFr
     failed) are folded along the flow's chunks.
     """
     flow = ["instance_id", "dataflow_id"]
-    runs = (_distinct_runs(executions, "dataflow_id", "failed", "lastUpdated")
+    runs = (distinct_runs(executions, "dataflow_id", "failed", "lastUpdated")
             .withColumn("_chunk", F.floor(F.col("lastUpdated") / F.lit(chunk_ms)))
             .withColumn("_ok", ~is_true("failed")))
     in_chunk = (Window.partitionBy(*flow, "_chunk").orderBy("lastUpdated", "execution_id")
