@@ -8,7 +8,7 @@ starts from the original document, never from another target's rendering.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,12 +41,20 @@ def member_dataset_per_instance(details: DataFrame,
         "instance_id", F.col("_t.dataSourceId").alias("target_dataset_id"))
 
 
-def plan_card_publication(templates: DataFrame, usable: DataFrame, details: DataFrame) -> DataFrame:
+def plan_card_publication(templates: DataFrame, usable: DataFrame, details: DataFrame,
+                          dataset_ids: Mapping[str, str] | None = None) -> DataFrame:
+    """Each card definition for every tenant with a publishing page, bound to its member dataset.
+
+    ``dataset_ids`` names another dataset for some instances.
+    """
+    chosen = usable.sparkSession.createDataFrame(list((dataset_ids or {}).items()), "instance_id string, _chosen string")
     cards = broadcast_if_small(template_bindings(templates).where(F.col("kind") == "card")
                                .join(templates.select("json_name", "document"), "json_name"))
     targets = (usable.where(F.col("publish_page_id").isNotNull())
                .select("instance_id", "publish_page_id", "publish_card_id")
-               .join(member_dataset_per_instance(details), "instance_id", "left"))
+               .join(member_dataset_per_instance(details), "instance_id", "left")
+               .join(chosen, "instance_id", "left")
+               .withColumn("target_dataset_id", F.coalesce("_chosen", "target_dataset_id")))
     pairs = targets.crossJoin(cards)
     card_id = F.coalesce("publish_card_id", F.lit(0)).cast("bigint")
     with_ids = set_top_level("document", cardId=card_id, urn=card_id.cast("string"))
