@@ -13,14 +13,15 @@ import argparse
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.functions.timefmt import as_datetime
+from fleetscope.operators.relational import observed
 from fleetscope.plans.subscriptions import plan_failure_subscriptions
 from fleetscope.reports import access, assets, dataflows, domains
 from fleetscope.session import scratch_folder
-from fleetscope.sources.files import CSV_READ_OPTIONS, write_report, write_split
+from fleetscope.sources.files import write_report, write_split
 from fleetscope.sources.snapshot import Snapshot
 from fleetscope.sources.tables import materialize
 
@@ -66,13 +67,16 @@ def run_audit(spark: SparkSession, snapshot: str, output: str,
     that many small reports keep the cluster busy instead of running one after another.
 
     The member export is the largest table and two reports start from its email
-    domains, so those are written once to the checkpoint folder and read by both.
+    domains, so those are written once to the checkpoint folder and read by both.  Rows are
+    counted while they are written.
     """
     snap = Snapshot(spark, snapshot)
     member_domains = materialize(
         domains.member_email_domains(snap.datasets, snap.member_rows, snap.usable_instances,
                                      as_of=as_of), "fleet-audit-domains")
-    reports = audit_reports(snap, as_of, member_domains)
+    plain = audit_reports(snap, as_of, member_domains)
+    written = {name: Observation() for name in plain}
+    reports = {name: report.observe(written[name], F.count(F.lit(1)).alias("rows")) for name, report in plain.items()}
 
     def write(name: str) -> None:
         if name == "policy_audit":
@@ -91,18 +95,9 @@ def run_audit(spark: SparkSession, snapshot: str, output: str,
     with ThreadPoolExecutor(max_workers=max(1, concurrent_jobs)) as pool:
         for done in [pool.submit(write, name) for name in tasks]:
             done.result()
-    written = list(reports)
-    stamp = as_datetime(as_of)
-    # a declared schema, as an empty report can be a folder without files
-    text = {name: ", ".join(f"`{c}` string" for c in reports[name].columns) for name in written}
-    counts = [spark.read.options(**CSV_READ_OPTIONS).schema(text[name]).csv(f"{output}/{name}")
-              .agg(F.count(F.lit(1)).alias("rows"))
-              .select(F.lit(name).alias("report"), "rows") for name in written]
-    summary = counts[0]
-    for c in counts[1:]:
-        summary = summary.unionByName(c)
-    return summary.select(F.lit(stamp).cast("timestamp").alias("as_of"), "report", "rows",
-                          F.concat(F.lit(f"{output}/"), F.col("report")).alias("path"))
+    return spark.createDataFrame(
+        [(as_datetime(as_of), name, observed(seen, "rows"), f"{output}/{name}") for name, seen in written.items()],
+        "as_of timestamp, report string, rows bigint, path string")
 
 
 def run_fleet_audit(spark: SparkSession, root: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope import schemas
+from fleetscope.operators.relational import observed
 from fleetscope.session import ensure_utc
 from fleetscope.sources.files import SNAPSHOT_ENVELOPES, scan_pages
 from fleetscope.sources.snapshot import read_table
@@ -32,10 +33,11 @@ def ingest_table(spark: SparkSession, saved: str, version: str, table: str) -> i
     counted = pages.observe(seen, F.count_if("damaged").alias("damaged"))
     (counted.where(~F.col("damaged")).select("instance_id", F.inline("records"))
      .select(*schemas.TABLES[table].names).write.parquet(f"{version}/{table}.parquet"))
-    if seen.get["damaged"]:
+    damaged = observed(seen, "damaged")
+    if damaged:
         (pages.where("damaged").select(F.lit(table).alias("table_name"), "instance_id", "file", "page")
          .write.mode("append").parquet(f"{version}/damaged_pages"))
-    return seen.get["damaged"]
+    return damaged
 
 
 def completeness(rows: DataFrame, table: str) -> DataFrame:

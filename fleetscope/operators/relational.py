@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 
@@ -66,6 +67,20 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 10_000,
     return F.broadcast(df) if small else df
 
 
+def observed(seen: Observation, metric: str) -> int:
+    """A number observed while a table was written.
+
+    Spark may find out that a table is empty without running it; then there is nothing to
+    read and the number is 0.
+    """
+    try:
+        return seen.get[metric]
+    except Py4JJavaError as error:
+        if "java.lang.AssertionError" in str(error.java_exception):
+            return 0
+        raise
+
+
 def with_instance(df: DataFrame, usable: DataFrame, *columns: str) -> DataFrame:
     """Keep rows of usable instances and add the requested instance columns.
 

@@ -163,41 +163,37 @@ def card_usage(cards: DataFrame, datasets: DataFrame, users: DataFrame,
                usable: DataFrame) -> DataFrame:
     """One row per (dataset, card) pair: usage, creator, owners, access and placement.
 
-    Pairs come from exploding each card's data sources and an equi-join on
-    (instance, dataset id); popular datasets are handled by AQE's skew-join split.
+    Each card is first reduced to the fields of the report and joined to its creator; only then it
+    is paired with its data sources.  Popular datasets are handled by AQE's skew-join split.
     """
-    names = datasets.select("instance_id", F.col("id").alias("ds_id"), F.col("name").alias("ds_name"))
-    pairs = (cards.select("*", F.explode(F.array_distinct("datasources.dataSourceId"))
-                          .alias("pair_dataset_id"))
-             .join(names.withColumnRenamed("ds_id", "pair_dataset_id").drop("ds_name"),
-                   ["instance_id", "pair_dataset_id"]))
-    pairs = with_instance(pairs, usable)
-    first_src = F.get(F.col("datasources"), 0)["dataSourceId"]
-    pairs = pairs.withColumn("_first_src", first_src)
-    first_name = names.withColumnRenamed("ds_id", "_first_src")
-    pairs = pairs.join(first_name, ["instance_id", "_first_src"], "left")
+    page, source = F.get(F.col("adminAllPages"), 0), F.get(F.col("datasources"), 0)["dataSourceId"]
+    subscribed, blank = F.col("subscriptions").isNotNull(), F.lit("")
     creators = users.select("instance_id", F.col("id").alias("creatorId"),
                             F.col("displayName").alias("creator"))
-    pairs = pairs.join(creators, ["instance_id", "creatorId"], "left")
     user_count = users.groupBy("instance_id").agg(F.count(F.lit(1)).alias("_users"))
-    pairs = pairs.join(user_count, "instance_id", "left")
-    page = F.get(F.col("adminAllPages"), 0)
-    subscribed = F.col("subscriptions").isNotNull()
-    blank = F.lit("")
-    return pairs.select(
+    shown = with_instance(cards, usable).select(
+        "instance_id", "creatorId", F.col("id").alias("card_id"), F.col("title").alias("card_title"),
         json_array_text("resourceAccess.userIds").alias("access"),
-        F.col("id").alias("card_id"), F.col("title").alias("card_title"),
-        from_epoch_seconds("created").alias("created_at"), "creator",
+        from_epoch_seconds("created").alias("created_at"), "owners", subscribed.alias("_subscribed"),
         F.when(subscribed, F.nullif(page["parentPageId"], F.lit(0))).alias("dashboard_id"),
         F.when(subscribed, page["parentPageTitle"]).otherwise(blank).alias("dashboard_name"),
-        F.when(subscribed, F.col("_first_src")).otherwise(blank).alias("dataset_id"),
-        F.when(subscribed, F.col("ds_name")).otherwise(blank).alias("dataset_name"),
-        "instance_id", "owners",
         F.when(subscribed, F.nullif(page["pageId"], F.lit(0))).alias("page_id"),
         F.when(subscribed, page["title"]).otherwise(blank).alias("page_name"),
-        F.coalesce("_users", F.lit(0)).cast("bigint").alias("user_count"),
-        F.col("viewInfo.totalViewCount").alias("viewCount"), "pair_dataset_id",
-    )
+        F.col("viewInfo.totalViewCount").alias("viewCount"), source.alias("_first_source"),
+        F.array_distinct("datasources.dataSourceId").alias("_sources"))
+    names = datasets.select("instance_id", F.col("id").alias("_first_source"), F.col("name").alias("_first_name"))
+    known = datasets.select("instance_id", F.col("id").alias("pair_dataset_id"))
+    pairs = (shown.join(creators, ["instance_id", "creatorId"], "left")
+             .join(user_count, "instance_id", "left")
+             .join(names, ["instance_id", "_first_source"], "left")
+             .withColumn("pair_dataset_id", F.explode("_sources"))
+             .join(known, ["instance_id", "pair_dataset_id"]))
+    return pairs.select(
+        "access", "card_id", "card_title", "created_at", "creator", "dashboard_id", "dashboard_name",
+        F.when(F.col("_subscribed"), F.col("_first_source")).otherwise(blank).alias("dataset_id"),
+        F.when(F.col("_subscribed"), F.col("_first_name")).otherwise(blank).alias("dataset_name"),
+        "instance_id", "owners", "page_id", "page_name",
+        F.coalesce("_users", F.lit(0)).cast("bigint").alias("user_count"), "viewCount", "pair_dataset_id")
 
 
 def cards_never_viewed(cards: DataFrame, users: DataFrame, usable: DataFrame) -> DataFrame:
