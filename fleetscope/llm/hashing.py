@@ -1,7 +1,8 @@
 """Hashes of words and word windows for whole Arrow text columns, in numpy.
 
 Texts stay UTF-8 bytes.  A string's hash is a polynomial over its bytes or words modulo
-2**64, so that any window's hash is a difference of two prefix sums.
+2**64, so that any window's hash is a difference of two prefix sums.  Long regular words can
+collide in such a polynomial whatever its base, so a word's hash also takes in a second one, modulo a prime.
 """
 
 from __future__ import annotations
@@ -17,7 +18,11 @@ _SLICE_BYTES = 1 << 20
 _IS_WORD = np.ones(256, dtype=bool)
 _IS_WORD[[9, 10, 11, 12, 13, 32]] = False
 
+_PRIME = (1 << 31) - 1
+_PRIME_BASE = 1_083_193_459
+
 _powers = np.ones(1, dtype=np.uint64), np.ones(1, dtype=np.uint64)
+_prime_powers = np.ones(1, dtype=np.uint64), np.ones(1, dtype=np.uint64)
 
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -34,6 +39,21 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0][:n], _powers[1][:n]
 
 
+def prime_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first `n` powers of the second base and of its inverse modulo the prime."""
+    global _prime_powers
+    if len(_prime_powers[0]) < n:
+        size = 1 << max(n - 1, 1 << 16).bit_length()
+        tables = []
+        for factor in (_PRIME_BASE, pow(_PRIME_BASE, -1, _PRIME)):
+            table = np.ones(1, dtype=np.uint64)
+            while len(table) < size:
+                table = np.concatenate([table, table * np.uint64(pow(factor, len(table), _PRIME)) % np.uint64(_PRIME)])
+            tables.append(table)
+        _prime_powers = tables[0], tables[1]
+    return _prime_powers[0][:n], _prime_powers[1][:n]
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values."""
     values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
@@ -73,6 +93,7 @@ def word_hashes(texts: pa.Array, lower: bool = False) -> Iterator[tuple[int, int
     """
     data, offsets = text_bytes(texts)
     table = _LOWERED if lower else _BYTES
+    small = table % np.uint64(_PRIME)
     for first, last in slices(offsets):
         part = data[offsets[first]:offsets[last]]
         rows = offsets[first:last + 1] - offsets[first]
@@ -87,8 +108,12 @@ def word_hashes(texts: pa.Array, lower: bool = False) -> Iterator[tuple[int, int
         begin, end = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
         power, inverse = powers(len(part))
         prefix = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(table[part] * power, dtype=np.uint64)])
-        yield (first, last, mixed((prefix[end] - prefix[begin]) * inverse[begin]),
-               np.searchsorted(begin, rows))
+        hashes = (prefix[end] - prefix[begin]) * inverse[begin]
+        power, inverse = prime_powers(len(part))
+        # each term is below 2**31 and a slice has at most 2**31 bytes, so the sums do not overflow
+        prefix = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(small[part] * power % np.uint64(_PRIME), dtype=np.uint64)])
+        second = (prefix[end] - prefix[begin]) % np.uint64(_PRIME) * inverse[begin] % np.uint64(_PRIME)
+        yield first, last, mixed(hashes ^ mixed(second)), np.searchsorted(begin, rows)
 
 
 def window_hashes(values: np.ndarray, length: int) -> np.ndarray:

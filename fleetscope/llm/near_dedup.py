@@ -117,7 +117,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similar_percent: int) -> Data
     """The pairs `a`, `b` whose full shingle sets are similar enough, saved."""
     pairs = saved(pairs, "pairs")
     named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = saved(texts.join(broadcast_if_small(named, max_rows=1_000_000), "doc_id", "left_semi")
+    texts = saved(texts.join(broadcast_if_small(named, max_rows=200_000), "doc_id", "left_semi")
                   .dropDuplicates(["doc_id"]), "pair-texts")
     similar = F.arrow_udf(_similarity_test(similar_percent), "boolean")
     return saved(pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
@@ -144,6 +144,53 @@ def components(links: DataFrame) -> DataFrame:
             return labels.withColumnRenamed("label", "component")
 
 
+def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every shingle of every text as a row, some hundred thousand at a time."""
+    for batch in batches:
+        ids, found, waiting = [], [], 0
+        for row, values in enumerate(shingles(batch["text"])):
+            ids.append(np.full(len(values), row))
+            found.append(values.view(np.int64))
+            waiting += len(values)
+            if waiting > 1 << 17 or row == len(batch) - 1:
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(np.concatenate(ids))), pa.array(np.concatenate(found))],
+                                                 names=["id", "shingle"])
+                ids, found, waiting = [], [], 0
+
+
+def _sharing_rare_shingles(apart: DataFrame, texts: DataFrame, similar_percent: int) -> DataFrame:
+    """Texts of different parts that can be similar, with sizes and sketch bits.
+
+    Put the shingles of all sets in one order, rarest first.  Similar sets have so many in common that the first few
+    of the smaller set, about as many as it may lack, meet the first few of the larger one.  Texts that
+    have only a common passage in common are therefore not paired, and no similar ones are missed.
+    """
+    named = texts.join(broadcast_if_small(apart.select(F.col("id").alias("doc_id")), max_rows=200_000), "doc_id", "left_semi")
+    rows = saved(named.dropDuplicates(["doc_id"]).mapInArrow(_shingle_rows, "id long, shingle long"), "shingles")
+    common = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
+    rarest = Window.partitionBy("id").orderBy(F.coalesce("texts", F.lit(1)), "shingle")
+    # what no other text has limits how similar a text can be to any of them
+    numbered = (rows.join(common, "shingle", "left").withColumn("place", F.row_number().over(rarest))
+                .withColumn("shared", F.count("texts").over(Window.partitionBy("id"))).join(apart, "id")
+                .where(100 * F.col("shared") >= similar_percent * F.col("size")))
+    # a larger set contains most of the smaller one, and a smaller set at least its share of the larger one
+    few = F.col("size") - F.ceil(F.col("size") * 2 * similar_percent / (100 + similar_percent)) + 1
+    more = F.col("size") - F.ceil(F.col("size") * similar_percent / 100) + 1
+    prefix = saved(numbered.where((F.col("place") <= more) & F.col("texts").isNotNull())
+                   .select("shingle", "id", "size", "shared", "bits", "part", (F.col("place") <= few).alias("first")), "prefixes")
+
+    # Texts of a shingle's largest part only meet those of other parts, so a large group does not meet itself.
+    parts = prefix.groupBy("shingle", "part").agg(F.count(F.lit(1)).alias("n"))
+    largest = parts.groupBy("shingle").agg(F.max(F.struct("n", "part"))["part"].alias("largest"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
+    meeting = prefix.join(largest.drop("parts"), "shingle").withColumn("outside", F.col("part") != F.col("largest"))
+    other = meeting.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("size", "shared", "bits", "part", "outside")], F.col("id").alias("other"))
+    most = F.least("shared", "other_shared")
+    different = ((F.col("part") != F.col("other_part")) & (F.col("size") <= F.col("other_size"))
+                 & (100 * most >= similar_percent * (F.col("size") + F.col("other_size") - most)))
+    return (meeting.where("first and outside").join(other, "shingle").where(different)
+            .unionByName(meeting.where("first and not outside").join(other.where("other_outside"), "shingle").where(different)))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     similar_percent: int = SIMILAR_PERCENT) -> DataFrame:
     """The group of every row: `doc_id`, `n_shingles`, `component_id` and `kept`.
@@ -176,14 +223,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = _confirmed(stars, texts, similar_percent)
     groups = components(links)
 
-    # What is still apart in a bucket is compared directly.
+    # Texts still apart in a bucket are compared where they share one of their rarest shingles.
     placed = (met.join(groups, "id", "left").select("key", "id", "size", "bits", F.coalesce("component", "id").alias("part")))
     split = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("key")
-    apart = placed.join(split, "key")
-    left, right = apart, apart.select("key", F.col("id").alias("other"), F.col("size").alias("other_size"), F.col("bits").alias("other_bits"),
-                                     F.col("part").alias("other_part"))
-    rest = left.join(right, "key").where("id < other and part <> other_part")
-    more = _confirmed(_pairs(rest, similar_percent), texts, similar_percent)
+    apart = saved(placed.join(split, "key").groupBy("id").agg(*[F.first(c).alias(c) for c in ("size", "bits", "part")]), "apart")
+    more = _confirmed(_pairs(_sharing_rare_shingles(apart, texts, similar_percent), similar_percent), texts, similar_percent)
     if not more.isEmpty():
         groups = components(links.unionByName(more))
 
