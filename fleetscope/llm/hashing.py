@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 _BASE = 0x9E3779B97F4A7C15
-_SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 1 << 18
 
 _IS_WORD = np.ones(256, dtype=bool)
 _IS_WORD[[9, 10, 11, 12, 13, 32]] = False

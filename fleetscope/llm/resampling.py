@@ -46,7 +46,7 @@ def text_grams(texts: pa.Array, longest: int = LONGEST, buckets: int = BUCKETS)
     """
     texts = texts.fill_null("")
     ends = np.concatenate([[0], np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)])
-    for first, last in slices(ends):
+    for first, last in slices(ends, 1 << 20):
         split = pc.split_pattern_regex(pc.ascii_lower(texts.slice(first, last - first)), SEPARATORS)
         row = pc.list_parent_indices(split).to_numpy(zero_copy_only=False).astype(np.int64)
         flat = pc.list_flatten(split)

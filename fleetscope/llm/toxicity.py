@@ -73,14 +73,18 @@ def fit(texts: pa.Array, labels: np.ndarray, bits: int = BITS, alpha: float = 2.
     """
     size = 1 << bits
     z, n = np.zeros(size + 1), np.zeros(size + 1)
-    examples: list[np.ndarray] = []
+    found_in: list[np.ndarray] = []
     for first, last, words, bounds in word_hashes(texts, lower=True):
         places, rows = _features(words, bounds, bits)
         order = np.argsort(rows, kind="stable")
         cuts = np.searchsorted(rows[order], np.arange(last - first + 1))
-        for i in range(last - first):
-            found = np.unique(places[order[cuts[i]:cuts[i + 1]]])
-            examples.append(np.append(found, size).astype(np.int32))
+        found_in.append(np.concatenate([np.append(np.unique(places[order[cuts[i]:cuts[i + 1]]]), size).astype(np.int32)
+                                        for i in range(last - first)]))
+    # one array for all texts; each text's features end with the bias
+    features = np.concatenate(found_in or [np.zeros(0, dtype=np.int32)])
+    del found_in
+    ends = np.flatnonzero(features == size) + 1
+    starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
 
     def weights(at: np.ndarray) -> np.ndarray:
         # the bias, at the last place, is not penalised
@@ -90,8 +94,8 @@ def fit(texts: pa.Array, labels: np.ndarray, bits: int = BITS, alpha: float = 2.
 
     random = np.random.default_rng(seed)
     for _ in range(epochs):
-        for i in random.permutation(len(examples)):
-            at = examples[i]
+        for i in random.permutation(len(ends)):
+            at = features[starts[i]:ends[i]]
             w = weights(at)
             gradient = 1 / (1 + np.exp(-np.clip(w.sum(), -35, 35))) - labels[i]
             squared = gradient * gradient
@@ -139,7 +143,10 @@ def score(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
 
 
 def train(docs: DataFrame, labels: DataFrame) -> Model:
-    return fit(*labelled_sample(docs, labels))
+    model = fit(*labelled_sample(docs, labels))
+    # the texts are done with; later steps on the driver need the room
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
