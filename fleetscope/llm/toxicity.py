@@ -7,6 +7,7 @@ travels to every task.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -107,8 +108,8 @@ def fit(texts: pa.Array, labels: np.ndarray, bits: int = BITS, alpha: float = 2.
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str = "toxic",
-                    max_rows: int = MAX_LABELLED, max_bytes: int = MAX_TRAIN_BYTES) -> tuple[pa.Array, np.ndarray]:
-    """Texts and 0/1 labels to learn from: a bounded sample of the labelled rows.
+                    max_rows: int = MAX_LABELLED, max_bytes: int = MAX_TRAIN_BYTES) -> DataFrame:
+    """`text` and a 0/1 `label` to learn from: a bounded sample of the labelled rows, in one partition.
 
     Rows come in the order of a hash of their id, up to `max_rows`; texts over four times
     the average room of `max_bytes / max_rows` are left out.  Rows that `held_out` marks are
@@ -117,10 +118,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str = "toxic",
     marked = (labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull() & ~held_out())
               .groupBy("doc_id").agg(F.max(F.col(label).cast("int")).alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
-    rows = (docs.select("doc_id", "text").where(F.octet_length("text") <= max_bytes // max_rows * 4)
+    return (docs.select("doc_id", "text").where(F.octet_length("text") <= max_bytes // max_rows * 4)
             .join(F.broadcast(marked), "doc_id")
-            .orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(max_rows).select("text", "label").toArrow())
-    return rows["text"].combine_chunks(), rows["label"].to_numpy()
+            .orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(max_rows).select("text", "label"))
 
 
 def held_out() -> Column:
@@ -142,11 +142,20 @@ def score(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
     return docs.withColumn("score", toxic_score(F.col(text_col)))
 
 
+def _learned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The weights learned from all labelled rows of a partition, as one row."""
+    rows = pa.Table.from_batches(batches, pa.schema([("text", pa.string()), ("label", pa.int32())]))
+    model = fit(rows["text"].combine_chunks(), rows["label"].to_numpy())
+    yield pa.RecordBatch.from_pydict({"places": [model.places.tobytes()], "weights": [model.weights.tobytes()], "bias": [model.bias]})
+
+
 def train(docs: DataFrame, labels: DataFrame) -> Model:
-    model = fit(*labelled_sample(docs, labels))
-    # the texts are done with; later steps on the driver need the room
-    pa.default_memory_pool().release_unused()
-    return model
+    """Learn in one task from the bounded sample, so that only the weights reach the driver."""
+    found = labelled_sample(docs, labels).mapInArrow(_learned, "places binary, weights binary, bias double").collect()
+    if not found:
+        return Model(BITS, np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.float32), 0.0)
+    return Model(BITS, np.frombuffer(found[0]["places"], dtype=np.int64), np.frombuffer(found[0]["weights"], dtype=np.float32),
+                 found[0]["bias"])
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
