@@ -26,6 +26,7 @@ BAND_HASHES = 2      # minimum hashes in each band
 MISSED = 1e-4        # chance that two texts just at the threshold meet in no table
 SKETCH_BITS = 256
 SKETCH_DEVIATIONS = 5.5   # a few in a million pairs at the threshold go beyond
+PARITY_WORDS = 16         # of 64 bits each
 
 _NO_WORDS = "no words"
 
@@ -158,6 +159,17 @@ def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 ids, found, waiting = [], [], 0
 
 
+def _parities(rows: DataFrame) -> DataFrame:
+    """1,024 bits for each text: whether an odd number of its shingles falls on a bit.
+
+    Every shingle that only one of two texts has turns one bit.  Texts with more bits apart than similar texts
+    may have shingles apart are therefore not similar, without exception.
+    """
+    bit, word = F.expr("shiftleft(1L, cast(shingle & 63 as int))"), F.expr("shiftright(shingle, 6) & 15")
+    words = [F.bit_xor(F.when(word == i, bit).otherwise(F.lit(0).cast("long"))) for i in range(PARITY_WORDS)]
+    return rows.groupBy("id").agg(F.array(*words).alias("parities"))
+
+
 def _sharing_rare_shingles(apart: DataFrame, texts: DataFrame, similar_percent: int) -> DataFrame:
     """Texts of different parts that can be similar, with sizes and sketch bits.
 
@@ -171,22 +183,23 @@ def _sharing_rare_shingles(apart: DataFrame, texts: DataFrame, similar_percent:
     rarest = Window.partitionBy("id").orderBy(F.coalesce("texts", F.lit(1)), "shingle")
     # what no other text has limits how similar a text can be to any of them
     numbered = (rows.join(common, "shingle", "left").withColumn("place", F.row_number().over(rarest))
-                .withColumn("shared", F.count("texts").over(Window.partitionBy("id"))).join(apart, "id")
+                .withColumn("shared", F.count("texts").over(Window.partitionBy("id"))).join(apart.join(_parities(rows), "id"), "id")
                 .where(100 * F.col("shared") >= similar_percent * F.col("size")))
     # a larger set contains most of the smaller one, and a smaller set at least its share of the larger one
     few = F.col("size") - F.ceil(F.col("size") * 2 * similar_percent / (100 + similar_percent)) + 1
     more = F.col("size") - F.ceil(F.col("size") * similar_percent / 100) + 1
     prefix = saved(numbered.where((F.col("place") <= more) & F.col("texts").isNotNull())
-                   .select("shingle", "id", "size", "shared", "bits", "part", (F.col("place") <= few).alias("first")), "prefixes")
+                   .select("shingle", "id", "size", "shared", "bits", "parities", "part", (F.col("place") <= few).alias("first")), "prefixes")
 
     # Texts of a shingle's largest part only meet those of other parts, so a large group does not meet itself.
     parts = prefix.groupBy("shingle", "part").agg(F.count(F.lit(1)).alias("n"))
     largest = parts.groupBy("shingle").agg(F.max(F.struct("n", "part"))["part"].alias("largest"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
     meeting = prefix.join(largest.drop("parts"), "shingle").withColumn("outside", F.col("part") != F.col("largest"))
-    other = meeting.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("size", "shared", "bits", "part", "outside")], F.col("id").alias("other"))
+    other = meeting.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("size", "shared", "bits", "parities", "part", "outside")], F.col("id").alias("other"))
     most = F.least("shared", "other_shared")
     different = ((F.col("part") != F.col("other_part")) & (F.col("size") <= F.col("other_size"))
-                 & (100 * most >= similar_percent * (F.col("size") + F.col("other_size") - most)))
+                 & (100 * most >= similar_percent * (F.col("size") + F.col("other_size") - most))
+                 & (_bits_apart("parities", PARITY_WORDS) <= _most_apart(similar_percent)))
     return (meeting.where("first and outside").join(other, "shingle").where(different)
             .unionByName(meeting.where("first and not outside").join(other.where("other_outside"), "shingle").where(different)))
 
@@ -239,16 +252,25 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
+def _bits_apart(column: str, words: int) -> Column:
+    """How many bits of a column differ from those of the other text."""
+    return sum((F.bit_count(F.get(column, F.lit(i)).bitwiseXOR(F.get(f"other_{column}", F.lit(i)))) for i in range(words)), F.lit(0))
+
+
+def _most_apart(similar_percent: int) -> Column:
+    """How many shingles only one of two similar texts can have."""
+    return F.floor((100 - similar_percent) * (F.col("size") + F.col("other_size")) / (100 + similar_percent))
+
+
 def _pairs(met: DataFrame, similar_percent: int) -> DataFrame:
     """Distinct pairs whose sizes and sketch bits do not rule out that they are similar.
 
     Every element that only one set has changes one bit at most, which bounds small sets exactly.
     """
-    different = sum((F.bit_count(F.get("bits", F.lit(i)).bitwiseXOR(F.get("other_bits", F.lit(i)))) for i in range(4)), F.lit(0))
-    only_one = F.floor((100 - similar_percent) * (F.col("size") + F.col("other_size")) / (100 + similar_percent))
+    most = F.least(F.lit(most_different_bits(similar_percent)), _most_apart(similar_percent))
     return (met.where(F.col("id") != F.col("other"))
             .where(100 * F.least("size", "other_size") >= similar_percent * F.greatest("size", "other_size"))
-            .where(different <= F.least(F.lit(most_different_bits(similar_percent)), only_one))
+            .where(_bits_apart("bits", SKETCH_BITS // 64) <= most)
             .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
 
 

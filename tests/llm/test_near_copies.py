@@ -50,6 +50,24 @@ def test_pairs_grow_with_the_texts_that_share_a_passage(spark):
     assert near_dedup._sharing_rare_shingles(apart, texts, 85).count() <= 200
 
 
+def test_copies_that_are_not_similar_enough_are_told_apart_before_their_texts_are_compared(spark):
+    pick = random.Random(2)
+    word = lambda: "".join(pick.choice("abcdefghij") for _ in range(6))
+    base, rows = [word() for _ in range(290)], []
+    for i in range(150):                                                                  # four words changed in each, so pairs are about 75 % alike
+        copy = list(base)
+        for place in pick.sample(range(5, 285, 10), 4):
+            copy[place] = word()
+        rows.append((i, " ".join(copy)))
+    rows += [(150, " ".join(base)), (151, " ".join(base[1:]))]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    apart = texts.selectExpr("doc_id as id", "286L as size", "array(0L, 0L, 0L, 0L) as bits", "doc_id as part")
+    found = {frozenset(r) for r in near_dedup._sharing_rare_shingles(apart, texts, 85).select("id", "other").collect()}
+    sets = [{tuple(words[i:i + 5]) for i in range(len(words) - 4)} for words in (text.split() for _, text in rows)]
+    similar = {frozenset((i, j)) for i in range(152) for j in range(i) if 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j])}
+    assert similar and similar <= found and len(found) <= 1.2 * len(similar)
+
+
 def thue_morse(first, second):
     """Two words of 1,024 letters whose polynomials are equal modulo 2**64 for every odd base."""
     return "".join((first, second)[i.bit_count() % 2] for i in range(1024))
