@@ -18,13 +18,14 @@ from fleetscope import schemas
 from fleetscope.reports.runs import ALERT_COLUMNS, subscribed_failures, subscriptions_of
 from fleetscope.session import scratch_folder
 from fleetscope.sources.snapshot import Snapshot
-from fleetscope.sources.tables import apply_merge, materialize, path_status, read_existing, recover_merges
+from fleetscope.sources.tables import current_table, path_status, publish_table, read_existing, remove_folder
 
 COUNT_COLUMNS = ["instance_id", "dataflow_id", "failures", "last_failure"]
 ALERT_SCHEMA = ("instance_id string, dataflow_id bigint, execution_id bigint, name string, "
                 "state string, lastUpdated timestamp")
 COUNT_SCHEMA = "instance_id string, dataflow_id bigint, failures bigint, last_failure timestamp"
 SUBSCRIPTION_SCHEMA = "instance_id string, databaseId bigint, name string"
+KEPT_VERSIONS = 10   # of the counts table, for readers that began some batches ago
 
 
 def fixed_subscriptions(spark: SparkSession, checkpoint: str, subscriptions: DataFrame) -> DataFrame:
@@ -83,34 +84,27 @@ def start_failure_alerts(spark: SparkSession, feed_path: str, subscriptions: Dat
 def _upsert_counts(spark: SparkSession, table_path: str):
     """foreachBatch sink: replace the rows of the flows this batch updated.
 
-    The table is partitioned by instance and only the instances a batch touches are
-    rewritten.  Update mode emits the full current count of every changed flow, so
-    applying a batch twice (a retry after a failure) leaves the same table.  The first
-    batch after a start completes a replacement that a stopped run left half-way (the
-    merge log of the table), so a restart never merges against a missing partition; a
-    batch that fails inside a running query stops the query, so later batches of the
-    same start need no check.
+    Each batch writes the table, one row for each subscribed flow that failed, as a new version.  Update
+    mode emits the full current count of every changed flow, so applying a batch twice (a
+    retry after a failure) leaves the same table.  The stream removes its own older versions, so
+    however long it runs, the number of folders stays bounded.
     """
-    started = {"checked": False}
+    written: list[str] = []
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         # The batch is written once, so the stateful plan behind it runs once however
         # often the merge below refers to it.
-        changed = materialize(batch.select(*COUNT_COLUMNS), f"counts-changes-{batch_id}")
-        if not started["checked"]:
-            recover_merges(spark, table_path, changed.schema)
-            started["checked"] = True
-        existing = read_existing(spark, table_path, changed.schema)
-        merged = changed
-        if existing is not None:
-            touched = changed.select("instance_id").distinct()
-            merged = (existing.join(touched, "instance_id", "left_semi")
-                      .join(changed.select("instance_id", "dataflow_id"),
-                            ["instance_id", "dataflow_id"], "left_anti")
-                      .unionByName(changed))
-        source = scratch_folder(spark, f"counts-batch-{batch_id}")
-        merged.write.parquet(source)
-        apply_merge(spark, table_path, source, changed.schema, "instance_id")
+        changes = scratch_folder(spark, f"counts-changes-{batch_id}")
+        batch.select(*COUNT_COLUMNS).write.parquet(changes)
+        changed = spark.read.schema(COUNT_SCHEMA).parquet(changes)
+        existing = current_table(spark, table_path, COUNT_SCHEMA)
+        flow = ["instance_id", "dataflow_id"]
+        merged = changed if existing is None else existing.join(
+            changed.select(*flow), flow, "left_anti").unionByName(changed)
+        written.append(publish_table(merged, table_path))
+        remove_folder(spark, changes)
+        if len(written) > KEPT_VERSIONS:
+            remove_folder(spark, written.pop(0))
     return apply
 
 
@@ -153,8 +147,5 @@ def run_failure_counts_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def read_counts(spark: SparkSession, table_path: str) -> DataFrame:
     """The counts table; empty until a failure of a subscribed flow has streamed in."""
-    schema = spark.createDataFrame([], COUNT_SCHEMA).schema
-    existing = read_existing(spark, table_path, schema)
-    if existing is None:
-        return spark.createDataFrame([], schema)
-    return existing.select(*COUNT_COLUMNS)
+    existing = current_table(spark, table_path, COUNT_SCHEMA)
+    return spark.createDataFrame([], COUNT_SCHEMA) if existing is None else existing

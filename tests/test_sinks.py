@@ -12,7 +12,7 @@ from fleetscope.reports.dataflows import latest_dataflows
 from fleetscope.schemas import DATAFLOWS, EXECUTIONS
 from fleetscope.sources.files import CSV_READ_OPTIONS, combine_csv_reports, scan_csv, scan_listing, scan_templates, write_documents, write_report, write_split
 from fleetscope.sources.snapshot import Snapshot
-from fleetscope.sources.tables import merge_into, replace_run
+from fleetscope.sources.tables import current_table, merge_into, publish_table, replace_run
 from fleetscope.plans.templates import run_plan_dataflow_copies
 from tests.oracle import rows_of_spark
 
@@ -116,36 +116,25 @@ def test_upsert_later_fetch_wins_and_rerun_changes_nothing(spark, medium):
     keys, order = ["instance_id", "databaseId"], ["fetched_at"]
     merge_into(spark, path, listing.where(F.col("fetched_at") > cutoff), keys, order)
     merge_into(spark, path, listing.where(F.col("fetched_at") <= cutoff), keys, order)
-    state = spark.read.schema(DATAFLOWS).parquet(path)
+    state = current_table(spark, path, DATAFLOWS)
     want = rows_of_spark(latest_dataflows(listing))
     assert rows_of_spark(state.select(*listing.columns)) == want
     merge_into(spark, path, listing.where(F.col("fetched_at") > cutoff), keys, order)
-    assert rows_of_spark(spark.read.schema(DATAFLOWS).parquet(path).select(*listing.columns)) == want
+    assert rows_of_spark(current_table(spark, path, DATAFLOWS).select(*listing.columns)) == want
 
 
-def test_merge_stopped_while_replacing_partitions_is_completed(spark, medium):
-    import shutil
-
-    from fleetscope.sources import tables
-
-    listing = Snapshot(spark, medium).dataflows
-    keys, order = ["instance_id", "databaseId"], ["fetched_at"]
-    root = _folder()
-    path = f"{root}/state"
-    merge_into(spark, path, listing, keys, order)
-    want = rows_of_spark(spark.read.schema(DATAFLOWS).parquet(path).select(*listing.columns))
-    # A merge that noted its start and then stopped after Spark removed the partitions it
-    # was replacing: its rows are in the checkpoint folder, the partition is gone.
-    source = f"{root}/merge-rows"
-    spark.read.schema(DATAFLOWS).parquet(path).write.parquet(source)
-    tables._note(spark, path, "started", "stopped-merge", source, "instance_id")
-    gone = sorted(f for f in os.listdir(path) if f.startswith("instance_id="))[0]
-    shutil.rmtree(f"{path}/{gone}")
-    assert len(tables.unfinished_merges(spark, path)) == 1
-    merge_into(spark, path, listing.where(F.lit(False)), keys, order)
-    got = rows_of_spark(spark.read.schema(DATAFLOWS).parquet(path).select(*listing.columns))
-    assert got == want
-    assert tables.unfinished_merges(spark, path) == []
+def test_stopped_merge_leaves_the_earlier_table(spark):
+    path = f"{_folder()}/state"
+    rows = lambda *values: spark.createDataFrame(values, "k string, v long, at long")
+    assert current_table(spark, path, "k string, v long, at long") is None
+    merge_into(spark, path, rows(("a", 1, 1), ("b", 1, 1)), ["k"], ["at"])
+    # a version whose writer stopped before Spark marked it as complete
+    stopped = publish_table(rows(("a", 9, 9)), path)
+    os.remove(f"{stopped}/rows/_SUCCESS")
+    read = lambda: sorted(tuple(r) for r in current_table(spark, path, "k string, v long, at long").collect())
+    assert read() == [("a", 1, 1), ("b", 1, 1)]
+    merge_into(spark, path, rows(("b", 2, 2), ("b", 3, 0), ("c", 1, 1)), ["k"], ["at"])
+    assert read() == [("a", 1, 1), ("b", 2, 2), ("c", 1, 1)]
 
 
 def test_run_history_keeps_first_arrival_and_reruns_add_nothing(spark, medium):
@@ -153,7 +142,7 @@ def test_run_history_keeps_first_arrival_and_reruns_add_nothing(spark, medium):
     path = f"{_folder()}/runs"
     for _ in range(2):
         merge_into(spark, path, feed, runs.RUN_KEY, ["received_at"], keep="earliest")
-    history = spark.read.schema(EXECUTIONS).parquet(path).select(*feed.columns)
+    history = current_table(spark, path, EXECUTIONS).select(*feed.columns)
     assert rows_of_spark(history) == rows_of_spark(runs.deduplicated_executions(feed))
 
 

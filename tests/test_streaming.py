@@ -104,3 +104,13 @@ def test_late_and_repeated_runs(spark):
     assert sorted(r.execution_id for r in streamed.collect()) == [1, 2, 3, 4]
     assert rows_of_spark(streamed) == rows_of_spark(batch)
     assert rows_of_spark(AL.read_counts(spark, f"{work}/counts")) == rows_of_spark(R.failure_counts(batch))
+
+
+def test_counts_table_keeps_a_bounded_number_of_versions(spark, monkeypatch):
+    monkeypatch.setattr(AL, "KEPT_VERSIONS", 2)
+    table = f"{tempfile.mkdtemp(prefix='counts-')}/table"
+    apply = AL._upsert_counts(spark, table)
+    for batch in range(4):
+        apply(spark.createDataFrame([("i", batch % 3, batch, None)], AL.COUNT_SCHEMA), batch)
+    assert len(os.listdir(table)) == 2
+    assert sorted(tuple(r)[1:3] for r in AL.read_counts(spark, table).collect()) == [(0, 3), (1, 1), (2, 2)]
