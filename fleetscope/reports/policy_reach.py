@@ -29,7 +29,10 @@ def group_policy_reach(policies: DataFrame, group_members: DataFrame, users: Dat
 
 def card_viewers_without_policy(cards: DataFrame, policies: DataFrame, group_members: DataFrame, users: DataFrame,
                                 usable: DataFrame) -> DataFrame:
-    """Visible users with access to cards of a protected dataset whom none of its policies reaches."""
+    """Visible users with access to cards of a protected dataset whom none of its policies reaches.
+
+    Only the viewers' own groups are looked up, not every member that a policy grants.
+    """
     dataset = ["instance_id", "dataset_id"]
     granted = policies.select(*dataset, "userIds", "groupIds")
     views = (with_instance(cards, usable)
@@ -39,8 +42,9 @@ def card_viewers_without_policy(cards: DataFrame, policies: DataFrame, group_mem
              .select(*dataset, F.explode("viewers").alias("user_id"))
              .groupBy(*dataset, "user_id").agg(F.count(F.lit(1)).alias("cards")))
     members = group_members.select("instance_id", "group_id", F.col("userId").alias("user_id")).distinct()
-    via = (granted.select(*dataset, F.explode("groupIds").alias("group_id")).distinct()
-           .join(members, ["instance_id", "group_id"]).select(*dataset, "user_id"))
+    via = (views.select(*dataset, "user_id").join(members, ["instance_id", "user_id"])
+           .join(granted.select(*dataset, F.explode("groupIds").alias("group_id")), [*dataset, "group_id"], "left_semi")
+           .select(*dataset, "user_id"))
     reached = granted.select(*dataset, F.explode("userIds").alias("user_id")).unionByName(via)
     people = users.where(visible()).select("instance_id", F.col("id").alias("user_id"), F.col("displayName").alias("user_displayName"))
     return (views.join(reached, [*dataset, "user_id"], "left_anti").join(people, ["instance_id", "user_id"])
