@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from fleetscope.reports import policy_reach
+from fleetscope.reports import access, policy_reach
 
 POLICIES, MEMBERS = 300, 400
 FEW = POLICIES * MEMBERS // 10
@@ -48,6 +48,18 @@ def tables(spark):
     }
 
 
+def _audit(t, **options):
+    return access.policy_audit(t["policies"], t["group_members"], t["users"], t["datasets"], t["usable"], **options)
+
+
+def test_grantees_are_not_shuffled(tables):
+    found = access.policy_grantees(tables["policies"], tables["group_members"])
+    assert _largest_output(found, "ShuffleExchange") < FEW
+    assert found.count() == POLICIES * MEMBERS
+    assert {tuple(r) for r in found.select("user_id", "direct", "via_groups").where("user_id < 2").distinct().collect()} == {
+        (0, True, 1), (1, False, 1)}
+
+
 def test_viewers_are_looked_up_without_all_members(spark, tables):
     cards = spark.createDataFrame(
         [(1, "i", ([1, MEMBERS],), [("d0", "D")])],
