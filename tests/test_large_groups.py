@@ -60,6 +60,13 @@ def test_grantees_are_not_shuffled(tables):
         (0, True, 1), (1, False, 1)}
 
 
+def test_audit_of_one_group_is_made_by_several_tasks(tables):
+    audit = _audit(tables)
+    tasks = [r["count"] for r in audit.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == POLICIES * (MEMBERS + 1)
+    assert max(tasks) < 0.75 * sum(tasks)
+
+
 def test_viewers_are_looked_up_without_all_members(spark, tables):
     cards = spark.createDataFrame(
         [(1, "i", ([1, MEMBERS],), [("d0", "D")])],
