@@ -67,6 +67,14 @@ def test_audit_of_one_group_is_made_by_several_tasks(tables):
     assert max(tasks) < 0.75 * sum(tasks)
 
 
+def test_matrix_repeats_values_only_in_the_finished_row(tables):
+    counted = _audit(tables, counted=True)
+    assert _largest_output(counted, "") < FEW
+    held = {r["user_id"]: r["Region"] for r in access.policy_matrix(counted).collect()}
+    assert held == {u: ["East"] * (POLICIES * (2 if u == 0 else 1)) for u in range(MEMBERS)}
+    assert held == {r["user_id"]: r["Region"] for r in access.policy_matrix(_audit(tables)).collect()}
+
+
 def test_viewers_are_looked_up_without_all_members(spark, tables):
     cards = spark.createDataFrame(
         [(1, "i", ([1, MEMBERS],), [("d0", "D")])],
