@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetscope.reports import access, policy_reach
+from fleetscope.sources.files import CSV_READ_OPTIONS, write_split
 
 POLICIES, MEMBERS = 300, 400
 FEW = POLICIES * MEMBERS // 10
@@ -67,6 +68,13 @@ def test_audit_of_one_group_is_made_by_several_tasks(tables):
     assert max(tasks) < 0.75 * sum(tasks)
 
 
+def test_audit_is_written_compressed_without_a_shuffle(spark, tables, tmp_path):
+    write_split(_audit(tables), f"{tmp_path}/audit", ["customer", "instance_id", "dataset_id"], gathered=True)
+    files = list(tmp_path.glob("audit/customer=c/instance_id=i/dataset_id=d*/part-*"))
+    assert len(files) <= 2 * POLICIES and all(f.name.endswith(".csv.gz") for f in files)
+    assert spark.read.options(**CSV_READ_OPTIONS).csv(f"{tmp_path}/audit").count() == POLICIES * (MEMBERS + 1)
+
+
 def test_matrix_repeats_values_only_in_the_finished_row(tables):
     counted = _audit(tables, counted=True)
     assert _largest_output(counted, "") < FEW
