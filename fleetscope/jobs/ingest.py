@@ -32,7 +32,7 @@ def ingest_table(spark: SparkSession, saved: str, version: str, table: str) -> i
     pages, seen = scan_pages(spark, saved, table), Observation()
     counted = pages.observe(seen, F.count_if("damaged").alias("damaged"))
     (counted.where(~F.col("damaged")).select("instance_id", F.inline("records"))
-     .select(*schemas.TABLES[table].names).write.parquet(f"{version}/{table}.parquet"))
+     .select(*schemas.TABLES[table].names).write.option("compression", "zstd").parquet(f"{version}/{table}.parquet"))
     damaged = observed(seen, "damaged")
     if damaged:
         (pages.where("damaged").select(F.lit(table).alias("table_name"), "instance_id", "file", "page")

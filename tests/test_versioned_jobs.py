@@ -66,6 +66,12 @@ def test_ingested_values_survive(spark, saved, tmp_path):
     assert ("datasets", "007", "id") not in report
 
 
+def test_ingested_tables_are_compressed_with_zstd(spark, saved, tmp_path):
+    assert ingest.ingest_table(spark, str(saved), str(tmp_path / "out"), "users") == 0
+    files = list((tmp_path / "out" / "users.parquet").glob("part-*"))
+    assert files and all(f.name.endswith(".zstd.parquet") for f in files)
+
+
 def test_damaged_pages_are_set_aside(spark, saved, tmp_path):
     whole = json.dumps({"users": USERS})
     damaged = [whole[:-1], whole[:40], "", '{"error": "timeout"}', '{"users": null}', whole + " x", "[]", '{"users": [{"id": "one"}]}']
