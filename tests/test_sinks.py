@@ -173,11 +173,11 @@ def test_named_table_updates(spark, medium):
     snap = Snapshot(spark, medium)
     state = f"{_folder()}/state"
     update_dataflow_state(spark, state, snap.dataflows)
-    assert spark.read.parquet(state).count() == latest_dataflows(snap.dataflows).count()
+    assert current_table(spark, state, DATAFLOWS).count() == latest_dataflows(snap.dataflows).count()
     history = f"{_folder()}/runs"
     update_run_history(spark, history, snap.executions)
     update_run_history(spark, history, snap.executions)
-    assert spark.read.parquet(history).count() == runs.deduplicated_executions(snap.executions).count()
+    assert current_table(spark, history, EXECUTIONS).count() == runs.deduplicated_executions(snap.executions).count()
     quarantine = f"{_folder()}/quarantine"
     assets.write_quarantine({"users": snap.users}, snap.instances, quarantine)
     expected = assets.quarantine_counts({"users": snap.users}, snap.instances).agg(
